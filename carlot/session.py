@@ -27,13 +27,17 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the output root only if unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The folder named by ``spark.checkpoint.dir``; set under the output root only when unset.
+
+    The setting itself is used (not the per-session subfolder Spark makes for
+    RDD checkpoints), so stream checkpoints and staged stages keep their
+    place across sessions and a restarted job resumes.
+    """
+    current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = output_root(spark) + "/_checkpoints"
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
+        spark.conf.set("spark.checkpoint.dir", current)
+        spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tag = tag
+        # Work folders (staged stages, stream checkpoints) are named after the
+        # store's root too, so two stores never share one.
+        self.work_key = f"{tag}-{hashlib.sha1(self.root.encode('utf-8')).hexdigest()[:8]}"
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, root: str | None = None) -> "TableStore":
@@ -62,8 +67,16 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
+    def work_path(self, kind: str, label: str) -> str:
+        """A folder under the session's checkpoint folder that belongs to this store."""
+        return f"{checkpoint_root(self.spark)}/carlot/{self.work_key}/{kind}/{label}"
+
     def stage_path(self, label: str) -> str:
-        return f"{checkpoint_root(self.spark)}/carlot-stage/{self.tag}/{label}"
+        return self.work_path("stage", label)
+
+    def checkpoint_path(self, job: str) -> str:
+        """Checkpoint location of a streaming job writing into this store."""
+        return self.work_path("streams", job)
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Materialize an intermediate result in the checkpoint folder and read it back.

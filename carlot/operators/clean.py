@@ -32,13 +32,24 @@ def truncate_to_width(df: DataFrame, widths: dict[str, int] | None = None) -> Da
     return df.withColumns({c: text.truncate_utf8(F.col(c), w) for c, w in present.items()})
 
 
+def maybe_blank(c: Column) -> Column:
+    """A cheap, Parquet-pushable superset of "null or blank".
+
+    Every whitespace character sorts at or below the space, so a blank string
+    is below ``'!'``; row groups whose statistics rule this out are skipped,
+    and the exact blank test runs only on what remains.
+    """
+    return c.isNull() | (c < F.lit("!"))
+
+
 def split_by_id(df: DataFrame, key: str = schema.ID) -> tuple[DataFrame, DataFrame]:
     """Split rows into those with a usable id and those without (null or blank).
 
     The two frames hold every input row exactly once, values unchanged.
     """
     usable = F.col(key).isNotNull() & ~text.is_blank(F.col(key))
-    return df.where(usable), df.where(~usable | F.col(key).isNull())
+    refused = df.where(maybe_blank(F.col(key))).where(~usable | F.col(key).isNull())
+    return df.where(usable), refused
 
 
 def clean_ads(df: DataFrame, key: str = schema.ID,
@@ -48,7 +59,8 @@ def clean_ads(df: DataFrame, key: str = schema.ID,
     Returns ``(clean, refused)``; refused rows are the cleaned rows whose id is null.
     """
     cleaned = truncate_to_width(blank_to_null(df), widths)
-    return cleaned.where(F.col(key).isNotNull()), cleaned.where(F.col(key).isNull())
+    refused = truncate_to_width(blank_to_null(df.where(maybe_blank(F.col(key)))), widths)
+    return cleaned.where(F.col(key).isNotNull()), refused.where(F.col(key).isNull())
 
 
 def _scrub(c: Column, dtype: T.DataType, marker: str) -> Column:

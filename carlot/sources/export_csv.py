@@ -38,16 +38,24 @@ def escape_field(c: Column) -> Column:
     return F.regexp_replace(c, NEEDS_ESCAPE, r"\\$1")
 
 
+def _trimmed_decimal(c: Column, scale: int) -> Column:
+    digits = c.try_cast(f"decimal(38,{scale})").cast("string")
+    return F.regexp_replace(F.regexp_replace(digits, "0+$", ""), r"\.$", "")
+
+
 def plain_decimal(c: Column) -> Column:
-    """A double as decimal text without an exponent that reads back to the same double."""
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e18))
+    """A double as decimal text that reads back to the same double, without an exponent
+    where a decimal of 38 digits can hold it (whole numbers up to 1e38, fractions
+    with 17 significant digits)."""
+    whole = c == F.floor(c)
     shortest = c.cast("string")
-    exact = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", "")
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(whole, c.cast("bigint").cast("string"))
+        .when(whole & (F.abs(c) < F.lit(9e18)), c.cast("bigint").cast("string"))
+        .when(whole, F.coalesce(c.try_cast("decimal(38,0)").cast("string"), shortest))
         .when(~shortest.contains("E"), shortest)
-        .otherwise(F.coalesce(exact, shortest))
+        .when(F.abs(c) < F.lit(1.0), F.coalesce(_trimmed_decimal(c, 37), shortest))
+        .otherwise(F.coalesce(_trimmed_decimal(c, 18), shortest))
     )
 
 

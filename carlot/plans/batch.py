@@ -73,12 +73,23 @@ def dedup_latest_ads(spark: SparkSession, source_dir: str, output_root: str | No
     return write_latest(store, latest).drop(BUCKET_COL)
 
 
+def graded_insights(spark: SparkSession, source_dir: str, rules: GradingRules, store: TableStore,
+                    label: str) -> DataFrame:
+    """Insights of every deduplicated ad, staged under ``label``.
+
+    Each job passes its own label, so the rows one job returns never depend on
+    a table another job rewrites.
+    """
+    latest, _ = latest_ads(spark, source_dir, LEAN_COLUMNS)
+    return store.stage(grade_latest(latest, rules, store, label), f"{label}_insights")
+
+
 def grade_ads(spark: SparkSession, source_dir: str, rules: GradingRules,
               output_root: str | None = None, table: str | None = None) -> DataFrame:
     """Grade every deduplicated ad with ``rules`` and store the insights table."""
     store = store_for(spark, source_dir, output_root)
     latest, _ = latest_ads(spark, source_dir, LEAN_COLUMNS)
-    insights = grade_latest(latest, rules, store, rules.name)
+    insights = grade_latest(latest, rules, store, f"grade_{rules.name}")
     return store.write(insights, table or f"insights_{rules.name}")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from carlot import schema
 from carlot.operators import clean, sampling
 from carlot.plans.batch import (
-    GRADED_ADS_GUARDED_SQL, GRADED_ADS_PLAIN_SQL, grade_ads_guarded, grade_ads_plain, store_for,
+    GRADED_ADS_GUARDED_SQL, GRADED_ADS_PLAIN_SQL, graded_insights, store_for,
 )
 from carlot.sources import export_csv
 from carlot.sources.tables import read_table
@@ -49,14 +49,14 @@ def write_csv_export(df: DataFrame, path: str, single_file: bool = True) -> Data
 def export_insights_csv(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Export the production insights as one gzipped, headerless, backslash-escaped CSV file."""
     store = store_for(spark, source_dir, output_root)
-    insights = grade_ads_guarded(spark, source_dir, output_root)
+    insights = graded_insights(spark, source_dir, schema.GUARDED, store, "export_insights_csv")
     return write_csv_export(insights, store.path("exports/insights_csv"))
 
 
 def write_insights_json(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the production insights as JSON Lines with nulls written out; returns them read back."""
     store = store_for(spark, source_dir, output_root)
-    insights = grade_ads_guarded(spark, source_dir, output_root)
+    insights = graded_insights(spark, source_dir, schema.GUARDED, store, "write_insights_json")
     path = store.path("exports/insights_json")
     insights.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return spark.read.schema(INSIGHT_SCHEMA).json(path)
@@ -65,7 +65,7 @@ def write_insights_json(spark: SparkSession, source_dir: str, output_root: str |
 def sample_insights_json(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """A repeatable 1% sample of the second variant's insights as JSON records without null fields."""
     store = store_for(spark, source_dir, output_root)
-    insights = grade_ads_plain(spark, source_dir, output_root)
+    insights = graded_insights(spark, source_dir, schema.PLAIN, store, "sample_insights_json")
     sample = clean.rename_fields(sampling.sample_hashed(insights)).select(*SAMPLE_JSON_FIELDS)
     path = store.path("exports/insights_sample_json")
     sample.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
@@ -118,7 +118,10 @@ def label_transitions(spark: SparkSession, source_dir: str, output_root: str | N
     previous = previous_export(spark, source_dir).where(F.col("reason").isNull()).select(
         schema.ID, F.col("deal").alias("previous_deal")
     )
-    current = grade_ads_guarded(spark, source_dir, output_root).select(schema.ID, F.col("deal").alias("current_deal"))
+    store = store_for(spark, source_dir, output_root)
+    current = graded_insights(spark, source_dir, schema.GUARDED, store, "label_transitions").select(
+        schema.ID, F.col("deal").alias("current_deal")
+    )
     return previous.join(current, schema.ID).groupBy("previous_deal", "current_deal").agg(
         F.count(F.lit(1)).alias("lines")
     )

@@ -14,22 +14,21 @@ from carlot.operators import baseline as base_ops
 from carlot.operators import scoring
 from carlot.plans.batch import (
     ATTACHED_BASELINE_SQL, GRADED_ADS_GUARDED_SQL, GRADED_ADS_PLAIN_SQL, GUARDED_POINTS_SQL,
-    LATEST_ADS_SQL, PEER_BASELINE_SQL, LEAN_COLUMNS, grade_ads_guarded, grade_ads_plain,
-    latest_ads, store_for,
+    LATEST_ADS_SQL, PEER_BASELINE_SQL, LEAN_COLUMNS, graded_insights, latest_ads, store_for,
 )
 from carlot.sources.tables import TableStore
 
 PUBLIC = schema.PUBLIC_COLUMNS
 
 
-def _latest(spark: SparkSession, source_dir: str, store: TableStore, label: str = "latest_lean") -> DataFrame:
+def _latest(spark: SparkSession, source_dir: str, store: TableStore, label: str) -> DataFrame:
     latest, _ = latest_ads(spark, source_dir, LEAN_COLUMNS)
-    return store.stage(latest.select(*PUBLIC), label)
+    return store.stage(latest.select(*PUBLIC), f"{label}_latest")
 
 
-def _with_guarded_baseline(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
-    latest = _latest(spark, source_dir, store)
-    baseline = store.stage(base_ops.baseline_for(latest, schema.GUARDED), "guarded_baseline")
+def _with_guarded_baseline(spark: SparkSession, source_dir: str, store: TableStore, label: str) -> DataFrame:
+    latest = _latest(spark, source_dir, store, label)
+    baseline = store.stage(base_ops.baseline_for(latest, schema.GUARDED), f"{label}_baseline")
     return base_ops.attach_baseline(latest, baseline)
 
 
@@ -68,13 +67,14 @@ def baseline_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def attach_baseline(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Each deduplicated ad with its production peer averages (null when it has no group)."""
     store = store_for(spark, source_dir, output_root)
-    return _with_guarded_baseline(spark, source_dir, store)
+    return _with_guarded_baseline(spark, source_dir, store, "attach_baseline")
 
 
-def score_ads_guarded(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+def score_ads_guarded(spark: SparkSession, source_dir: str, output_root: str | None = None,
+                      label: str = "score_ads_guarded") -> DataFrame:
     """Production points per ad."""
     store = store_for(spark, source_dir, output_root)
-    attached = _with_guarded_baseline(spark, source_dir, store)
+    attached = _with_guarded_baseline(spark, source_dir, store, label)
     scored = scoring.score_ads(attached, schema.GUARDED)
     return scored.select(schema.ID, "mileage_score", "price_score", "year_score")
 
@@ -82,23 +82,23 @@ def score_ads_guarded(spark: SparkSession, source_dir: str, output_root: str | N
 def score_ads_plain(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Second-variant points per ad against complete baselines."""
     store = store_for(spark, source_dir, output_root)
-    latest = _latest(spark, source_dir, store)
-    baseline = store.stage(base_ops.baseline_for(latest, schema.PLAIN), "plain_baseline")
+    latest = _latest(spark, source_dir, store, "score_ads_plain")
+    baseline = store.stage(base_ops.baseline_for(latest, schema.PLAIN), "score_ads_plain_baseline")
     scored = scoring.score_ads(base_ops.attach_baseline(latest, baseline), schema.PLAIN)
     return scored.select(schema.ID, "mileage_score", "price_score", "year_score")
 
 
 def label_deal(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Production points and label per ad."""
-    scores = score_ads_guarded(spark, source_dir, output_root)
+    scores = score_ads_guarded(spark, source_dir, output_root, label="label_deal")
     return scoring.label_deal(scores, schema.GUARDED, points_col="points").select(schema.ID, "points", "deal")
 
 
 def attach_scores(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the production scores as a table, then join them back to the ads by id."""
     store = store_for(spark, source_dir, output_root)
-    scores = store.write(score_ads_guarded(spark, source_dir, output_root), "scores")
-    latest = store.stage(latest_ads(spark, source_dir, LEAN_COLUMNS)[0].select(*PUBLIC), "latest_lean")
+    scores = store.write(score_ads_guarded(spark, source_dir, output_root, label="attach_scores"), "scores")
+    latest = store.stage(latest_ads(spark, source_dir, LEAN_COLUMNS)[0].select(*PUBLIC), "attach_scores_ads")
     return scoring.attach_scores(latest, scores)
 
 
@@ -117,7 +117,7 @@ def filter_nonzero(spark: SparkSession, source_dir: str, metric: str = "price")
 def explain_deal(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """The three gaps behind each production label."""
     store = store_for(spark, source_dir, output_root)
-    attached = _with_guarded_baseline(spark, source_dir, store)
+    attached = _with_guarded_baseline(spark, source_dir, store, "explain_deal")
     mileage, price, year = schema.GUARDED.criteria
     return attached.select(
         schema.ID, "make", "model",
@@ -134,7 +134,7 @@ def fallback_sensitivity(spark: SparkSession, source_dir: str, output_root: str
     Both labels come from the same baseline in one pass over the ads.
     """
     store = store_for(spark, source_dir, output_root)
-    attached = _with_guarded_baseline(spark, source_dir, store)
+    attached = _with_guarded_baseline(spark, source_dir, store, "fallback_sensitivity")
     return (
         attached.select(
             schema.ID,
@@ -151,9 +151,9 @@ def mode_disagreement(spark: SparkSession, source_dir: str, output_root: str | N
     Each ad is joined to both (broadcast) baselines and labelled twice in one pass.
     """
     store = store_for(spark, source_dir, output_root)
-    latest = _latest(spark, source_dir, store)
-    guarded = store.stage(base_ops.baseline_for(latest, schema.GUARDED), "guarded_baseline")
-    plain = store.stage(base_ops.baseline_for(latest, schema.PLAIN), "plain_baseline")
+    latest = _latest(spark, source_dir, store, "mode_disagreement")
+    guarded = store.stage(base_ops.baseline_for(latest, schema.GUARDED), "mode_disagreement_guarded")
+    plain = store.stage(base_ops.baseline_for(latest, schema.PLAIN), "mode_disagreement_plain")
     renamed = plain.select(*schema.PEER_KEYS, *[F.col(f"avg_{m}").alias(f"plain_avg_{m}") for m in base_ops.METRICS])
     both = base_ops.attach_baseline(base_ops.attach_baseline(latest, guarded), renamed)
     plain_deal = both.select(
@@ -165,7 +165,8 @@ def mode_disagreement(spark: SparkSession, source_dir: str, output_root: str | N
 
 def label_distribution(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Ads and share per production label, all four labels present."""
-    insights = grade_ads_guarded(spark, source_dir, output_root)
+    store = store_for(spark, source_dir, output_root)
+    insights = graded_insights(spark, source_dir, schema.GUARDED, store, "label_distribution")
     counts = insights.groupBy("deal").agg(F.count(F.lit(1)).alias("ads"))
     labels = spark.createDataFrame([(label,) for label in schema.LABELS], "deal string")
     full = labels.join(F.broadcast(counts), "deal", "left").select("deal", F.coalesce("ads", F.lit(0)).alias("ads"))
@@ -176,7 +177,8 @@ def label_distribution(spark: SparkSession, source_dir: str, output_root: str |
 
 def label_distribution_by_make(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Ads per (make as stored, production label)."""
-    insights = grade_ads_guarded(spark, source_dir, output_root)
+    store = store_for(spark, source_dir, output_root)
+    insights = graded_insights(spark, source_dir, schema.GUARDED, store, "label_distribution_by_make")
     return insights.groupBy("make", "deal").agg(F.count(F.lit(1)).alias("ads"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carlot import schema
 from carlot.operators import clean, sampling, versions
 from carlot.plans.batch import (
-    BUCKET_COL, CLEANED_ADS_SQL, ID_BUCKETS, LATEST_ADS_SQL, GRADED_ADS_GUARDED_SQL, LEAN_COLUMNS, grade_ads_guarded,
+    BUCKET_COL, CLEANED_ADS_SQL, ID_BUCKETS, LATEST_ADS_SQL, GRADED_ADS_GUARDED_SQL, LEAN_COLUMNS, graded_insights,
     grade_latest, latest_ads, store_for, write_latest,
 )
 from carlot.plans.exports import write_csv_export
@@ -40,7 +40,7 @@ def table_append(spark: SparkSession, source_dir: str, output_root: str | None =
     """
     store = store_for(spark, source_dir, output_root)
     name = table or f"insights_appended_{uuid.uuid4().hex[:12]}"
-    insights = grade_ads_guarded(spark, source_dir, output_root)
+    insights = graded_insights(spark, source_dir, schema.GUARDED, store, "table_append")
     return append_to_table(insights, _table_name(store, name), store.path(f"tables/{name}"))
 
 
@@ -75,12 +75,14 @@ def duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_ads(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """The 20 production insights with the smallest ids."""
-    return sampling.preview(grade_ads_guarded(spark, source_dir, output_root), 20)
+    store = store_for(spark, source_dir, output_root)
+    return sampling.preview(graded_insights(spark, source_dir, schema.GUARDED, store, "preview_ads"), 20)
 
 
 def rename_fields(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Production insights with the feed's field names."""
-    return clean.rename_fields(grade_ads_guarded(spark, source_dir, output_root))
+    store = store_for(spark, source_dir, output_root)
+    return clean.rename_fields(graded_insights(spark, source_dir, schema.GUARDED, store, "rename_fields"))
 
 
 class AuditFailed(RuntimeError):

@@ -87,3 +87,18 @@ def test_approx_distinct_is_within_two_percent(spark, data_dir):
     exact = raw.where(F.col(schema.ID).isNotNull()).select(schema.ID).distinct().count()
     est = versions.approx_distinct_ids(raw).first()["distinct_ids_estimate"]
     assert abs(est - exact) <= 0.02 * exact
+
+
+def test_hot_ids_are_ranked_like_the_window(spark, scratch):
+    from carlot.sources.tables import TableStore
+
+    rows = [{"unique_id": "hot", "date": D(2024, 1, 1 + i % 28), "city": f"c{i % 5}", "mileage": i % 3}
+            for i in range(400)]
+    rows += [{"unique_id": f"id{i}", "date": D(2024, 2, 1 + i % 3)} for i in range(30)]
+    rows += [{"unique_id": "hot", "date": None}] * 3
+    df = ads(spark, rows)
+    store = TableStore(spark, scratch, "rank")
+    plain = versions.rank_versions(df)
+    split = versions.rank_versions(df, hot_id_rows=50, store=store)
+    cols = [c for c in plain.columns]
+    assert sorted(split.select(*cols).collect(), key=repr) == sorted(plain.collect(), key=repr)

@@ -11,8 +11,13 @@ BLANK_PATTERN = r"^[ \t\n\r\x0B\f]*\z"
 
 
 def is_blank(c: Column) -> Column:
-    """True for an empty or whitespace-only string, null for null."""
-    return c.rlike(BLANK_PATTERN)
+    """True for an empty or whitespace-only string, null for null.
+
+    Every whitespace character sorts at or below the space, so a blank string
+    is below ``'!'``; the cheap comparison spares the regular expression for
+    almost every value.
+    """
+    return (c < F.lit("!")) & c.rlike(BLANK_PATTERN)
 
 
 def blank_to_null(c: Column) -> Column:

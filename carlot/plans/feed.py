@@ -67,9 +67,7 @@ def load_ads_inferred(spark: SparkSession, source_dir: str, output_root: str | N
     store = store_for(spark, source_dir, output_root)
     path = store.stage_path("feed_payload_text")
     _messages(spark, source_dir).select("payload").write.mode("overwrite").text(path)
-    records = spark.read.json(path)
-    text_keys = [schema.FEED_KEYS[c] for c in schema.TEXT_COLUMNS]
-    return records.drop(*text_keys)
+    return feed.read_json_inferred(spark, path)
 
 
 # ---------------------------------------------------------------------------

@@ -118,3 +118,24 @@ def member_kinds(messages: DataFrame, payload: str = "payload") -> DataFrame:
         .otherwise("string")
     )
     return stats.select("field", data_type.alias("data_type"), "payloads")
+
+
+def read_json_lines(spark, path: str) -> DataFrame:
+    """Landed JSON Lines files (gzip or plain), one payload per line, with the file they came from."""
+    return spark.read.text(path).select(
+        F.col("value").alias("payload"), F.col("_metadata.file_path").alias("source_file")
+    )
+
+
+def load_json_ads(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed ads from JSON Lines files by the fixed key map, and the refused lines with their reason."""
+    typed = typed_messages(read_json_lines(spark, path))
+    ads = accepted_versions(typed, keep=[])
+    refused = typed.where(F.col("reason").isNotNull()).select("source_file", "reason", "payload")
+    return ads, refused
+
+
+def read_json_inferred(spark, path: str, drop: list[str] | None = None) -> DataFrame:
+    """JSON records with a schema Spark infers from the data, without the free-text keys."""
+    drop = drop if drop is not None else [schema.FEED_KEYS[c] for c in schema.TEXT_COLUMNS]
+    return spark.read.json(path).drop(*drop)

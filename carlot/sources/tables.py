@@ -87,3 +87,10 @@ class TableStore:
         path = self.stage_path(label)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+def stage_view(store: TableStore, df: DataFrame, name: str) -> DataFrame:
+    """Materialize an intermediate result and (re)register it as a session view named ``name``."""
+    staged = store.stage(df, name)
+    staged.createOrReplaceTempView(name)
+    return staged

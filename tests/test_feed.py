@@ -68,3 +68,18 @@ def test_member_kinds(spark):
     got = {r["field"]: (r["data_type"], r["payloads"]) for r in feed.member_kinds(messages).collect()}
     assert got == {"a": ("bigint", 2), "b": ("double", 2), "c": ("string", 2), "d": ("string", 2),
                    "e": ("boolean", 2), "f": ("struct", 2), "h": ("array", 2)}
+
+
+def test_load_json_ads_from_gzipped_files(spark, scratch):
+    # Invented ad lines, one of them broken, written as gzipped JSON Lines.
+    lines = ['{"uniqueId":"x1","make":"Seat","mileage":10,"date":"2014-10-17","contentChunk":"texto"}',
+             '{"uniqueId":"x2","price":"gratis"}', 'not json']
+    spark.createDataFrame([(l,) for l in lines], "value string").coalesce(1).write.option(
+        "compression", "gzip").text(f"{scratch}/ads_json")
+    ads, refused = feed.load_json_ads(spark, f"{scratch}/ads_json")
+    row = ads.first()
+    assert ads.count() == 1 and row["unique_id"] == "x1" and row["content_chunk"] == "texto"
+    assert row["date"] == datetime.date(2014, 10, 17)
+    assert sorted(r["reason"] for r in refused.collect()) == ["bad_value", "malformed"]
+    inferred = feed.read_json_inferred(spark, f"{scratch}/ads_json")
+    assert "contentChunk" not in inferred.columns and "uniqueId" in inferred.columns

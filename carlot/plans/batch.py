@@ -99,7 +99,7 @@ def grade_ads_guarded(spark: SparkSession, source_dir: str, output_root: str | N
 
 
 def grade_ads_plain(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Second-variant grading: fractional averages, complete baselines, no substitutes."""
+    """``plain`` grading: fractional averages, complete baselines, no substitutes."""
     return grade_ads(spark, source_dir, schema.PLAIN, output_root)
 
 
@@ -178,7 +178,7 @@ SELECT {", ".join(schema.PUBLIC_COLUMNS)}, {DEAL_SQL} AS deal
 FROM (SELECT *, {NO_FALLBACK_POINTS_SQL} FROM ({ATTACHED_BASELINE_SQL}))
 """
 
-# Second variant: fractional means, only groups with all three, values as they are.
+# ``plain`` rules: fractional means, only groups with all three, values as they are.
 PLAIN_BASELINE_SQL = f"""
 SELECT make, model,
   avg(CASE WHEN mileage <> 0 THEN mileage END) AS avg_mileage,

@@ -14,15 +14,15 @@ from carlot.plans.batch import (
 from carlot.sources import export_csv
 from carlot.sources.tables import read_table
 
+_AD_TYPES = dict(schema.AD_FIELDS)
+
+# Column types of an insight, in the public order.
 INSIGHT_SCHEMA = T.StructType(
-    [f for f in schema.AD_SCHEMA.fields if f.name in schema.PUBLIC_COLUMNS]
-)
-INSIGHT_SCHEMA = T.StructType(
-    [next(f for f in INSIGHT_SCHEMA.fields if f.name == c) for c in schema.PUBLIC_COLUMNS]
+    [T.StructField(c, _AD_TYPES[c], True) for c in schema.PUBLIC_COLUMNS]
     + [T.StructField("deal", T.StringType(), True)]
 )
 
-# Field order of the sampled JSON records of the second variant.
+# Field order of the sampled JSON records (id first, then the rest by name, then the label).
 SAMPLE_JSON_FIELDS = [
     "uniqueId", "carType", "city", "color", "country", "date", "doors", "fuel", "make",
     "mileage", "model", "price", "region", "transmission", "year", "deal",
@@ -63,7 +63,7 @@ def write_insights_json(spark: SparkSession, source_dir: str, output_root: str |
 
 
 def sample_insights_json(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """A repeatable 1% sample of the second variant's insights as JSON records without null fields."""
+    """A repeatable 1% sample of the ``plain`` insights as JSON records without null fields."""
     store = store_for(spark, source_dir, output_root)
     insights = graded_insights(spark, source_dir, schema.PLAIN, store, "sample_insights_json")
     sample = clean.rename_fields(sampling.sample_hashed(insights)).select(*SAMPLE_JSON_FIELDS)

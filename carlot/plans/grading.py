@@ -80,7 +80,7 @@ def score_ads_guarded(spark: SparkSession, source_dir: str, output_root: str | N
 
 
 def score_ads_plain(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Second-variant points per ad against complete baselines."""
+    """``plain`` points per ad against complete baselines."""
     store = store_for(spark, source_dir, output_root)
     latest = _latest(spark, source_dir, store, "score_ads_plain")
     baseline = store.stage(base_ops.baseline_for(latest, schema.PLAIN), "score_ads_plain_baseline")
@@ -146,7 +146,7 @@ def fallback_sensitivity(spark: SparkSession, source_dir: str, output_root: str
 
 
 def mode_disagreement(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Ads the production and the second variant's rules label differently.
+    """Ads the production (``guarded``) and the ``plain`` rules label differently.
 
     Each ad is joined to both (broadcast) baselines and labelled twice in one pass.
     """

@@ -60,7 +60,7 @@ TIE_BREAK_COLUMNS = [
     "content_chunk", "title_chunk", "url_anonymized",
 ]
 
-# JSON key of every column in the feed and in the original export.
+# JSON key of every column in the feed and in JSON exports.
 FEED_KEYS = {
     "city": "city", "content_chunk": "contentChunk", "country": "country",
     "date": "date", "make": "make", "mileage": "mileage", "model": "model",
@@ -135,7 +135,7 @@ NO_FALLBACKS = GradingRules(
     ),
 )
 
-# The second variant: fractional averages, complete baselines only, values
+# Plain rules: fractional averages, complete baselines only, values
 # compared as they are (a zero price or mileage is a value).
 PLAIN = GradingRules(
     name="plain",

@@ -2,7 +2,6 @@
 
 from carlot import schema
 from carlot.operators import baseline as base_ops
-from carlot.operators import clean, scoring, versions
 from carlot.plans import batch
 from carlot.sources.tables import TableStore
 

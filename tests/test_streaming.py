@@ -8,7 +8,6 @@ import datetime
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from carlot.sources.tables import TableStore
 from carlot.streaming import jobs

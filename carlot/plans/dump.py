@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carlot import schema
 from carlot.operators import clean, sampling, versions
-from carlot.plans.batch import store_for
+from carlot.plans.batch import CLEANED_ADS_SQL, store_for
 from carlot.sources.tables import read_ads
 
 
@@ -82,6 +82,32 @@ def approx_distinct_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return versions.approx_distinct_ids(read_ads(spark, source_dir, [schema.ID]))
 
 
+def price_drops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ads whose newest version is cheaper than the version before it.
+
+    Versions are the cleaned dump's (as stored by deduplication), ordered by the
+    newest-version rule; both prices must be known (above zero). Keeping the two
+    newest versions per id is a window with a rank limit, which Spark applies in
+    each map task before the shuffle as well as after it.
+    """
+    cleaned, _ = clean.clean_ads(read_ads(spark, source_dir, [c for c in schema.AD_COLUMNS if c not in schema.TEXT_COLUMNS]))
+    w = Window.partitionBy(schema.ID).orderBy(*versions.version_order(cleaned))
+    top2 = cleaned.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= 2)
+    pair = top2.groupBy(schema.ID).agg(
+        F.max(F.when(F.col("_rank") == 1, F.struct("make", "model", "date", "price"))).alias("_new"),
+        F.max(F.when(F.col("_rank") == 2, F.struct("date", "price"))).alias("_old"),
+    )
+    out = pair.select(
+        schema.ID, F.col("_new.make").alias("make"), F.col("_new.model").alias("model"),
+        F.col("_old.date").alias("previous_date"), F.col("_new.date").alias("date"),
+        F.col("_old.price").alias("previous_price"), F.col("_new.price").alias("price"),
+    )
+    return out.where((F.col("previous_price") > 0) & (F.col("price") > 0) & (F.col("price") < F.col("previous_price"))).select(
+        "*", (F.col("previous_price") - F.col("price")).alias("drop"),
+        ((F.col("previous_price") - F.col("price")) / F.col("previous_price")).alias("drop_share"),
+    )
+
+
 def make_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Makes spelled several ways (case, padding) that split peer groups.
 
@@ -172,6 +198,20 @@ SELECT unique_id, count(*) AS versions, count(DISTINCT date) AS dated_versions,
 FROM car_ads WHERE unique_id IS NOT NULL GROUP BY unique_id
 """
 
+PRICE_DROPS_SQL = f"""
+WITH v AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY unique_id
+    ORDER BY date DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in schema.TIE_BREAK_COLUMNS)}
+  ) AS rn
+  FROM ({CLEANED_ADS_SQL}) WHERE unique_id IS NOT NULL
+)
+SELECT n.unique_id, n.make, n.model, o.date AS previous_date, n.date, o.price AS previous_price, n.price,
+       o.price - n.price AS drop, (o.price - n.price) / o.price AS drop_share
+FROM v n JOIN v o ON n.unique_id = o.unique_id AND n.rn = 1 AND o.rn = 2
+WHERE o.price > 0 AND n.price > 0 AND n.price < o.price
+"""
+
 MAKE_SPELLING_VARIANTS_SQL = """
 WITH m AS (
   SELECT make, lower(regexp_replace(make, '^\\s+|\\s+$', '', 'g')) AS normalized_make, count(*) AS rows

@@ -20,6 +20,7 @@ JOBS = [
     (dump.version_tie_audit, dump.VERSION_TIE_AUDIT_SQL),
     (dump.version_history, dump.VERSION_HISTORY_SQL),
     (dump.make_spelling_variants, dump.MAKE_SPELLING_VARIANTS_SQL),
+    (dump.price_drops, dump.PRICE_DROPS_SQL),
     (batch.dedup_latest_ads, batch.LATEST_ADS_SQL),
     (batch.grade_ads_guarded, batch.GRADED_ADS_GUARDED_SQL),
     (batch.grade_ads_plain, batch.GRADED_ADS_PLAIN_SQL),

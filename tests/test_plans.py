@@ -47,3 +47,10 @@ def test_baseline_is_one_partial_aggregation(spark, data_dir):
     latest, _ = batch.latest_ads(spark, f"{data_dir}/sf0.001", batch.LEAN_COLUMNS)
     text = plan(base_ops.peer_baseline(latest))
     assert text.count("Exchange hashpartitioning(make") == 1 and "partial_sum" in text
+
+
+def test_price_drops_limits_versions_before_the_shuffle(spark, data_dir):
+    from carlot.plans import dump
+
+    text = plan(dump.price_drops(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in text

@@ -44,13 +44,16 @@ def latest_ads(spark: SparkSession, source_dir: str, columns: list[str] | None =
     return versions.dedup_latest(cleaned), refused
 
 
-def grade_latest(latest: DataFrame, rules: GradingRules, store: TableStore, label: str) -> DataFrame:
+def grade_latest(latest: DataFrame, rules: GradingRules, store: TableStore, label: str,
+                 stored: bool = False) -> DataFrame:
     """Insights for deduplicated ads: baseline, attach, points and label, public columns.
 
     ``latest`` is materialized once because both the baseline and the grading
-    read it; the baseline is materialized so its size is known before the join.
+    read it (unless ``stored`` says it already is a stored table); the baseline
+    is materialized so its size is known before the join.
     """
-    latest = store.stage(latest, f"{label}_latest")
+    if not stored:
+        latest = store.stage(latest, f"{label}_latest")
     baseline = store.stage(base_ops.baseline_for(latest, rules), f"{label}_baseline")
     with_avgs = base_ops.attach_baseline(latest, baseline)
     return with_avgs.select(*schema.PUBLIC_COLUMNS, scoring.deal_column(rules).alias("deal"))

@@ -85,9 +85,9 @@ def incremental_daily_grading(spark: SparkSession, source_dir: str, output_root:
             continue
         upsert_versions(store, state, updates.where(F.col("received_day") == F.lit(day)))
         current = store.read(state).select(*LEAN_COLUMNS)
-        insights = grade_latest(current, schema.GUARDED, store, "daily")
+        insights = grade_latest(current, schema.GUARDED, store, "daily", stored=True)
         store.write(insights.withColumn("received_day", F.lit(day)), "daily/insights",
-                    partition_by=["received_day"])
+                    partition_by=["received_day"], only_partitions=True)
         store.write(spark.createDataFrame([(day,)], "received_day date"), progress, mode="append")
     last = max(days) if days else None
     if last is None:

@@ -106,7 +106,8 @@ def nightly_grading_run(spark: SparkSession, source_dir: str, output_root: str |
     if not (dedup["rows"] == dedup["ids"] == dedup["distinct_ids"] == before["distinct_ids"]):
         raise AuditFailed(f"deduplication left duplicates: {dedup.asDict()} from {before.asDict()}")
     insights = store.write(
-        grade_latest(latest.select(*LEAN_COLUMNS), schema.GUARDED, store, "nightly"), "nightly/insights"
+        grade_latest(latest.select(*LEAN_COLUMNS), schema.GUARDED, store, "nightly", stored=True),
+        "nightly/insights",
     )
     write_csv_export(insights, store.path("nightly/exports/insights_csv"))
     return insights

@@ -65,7 +65,6 @@ def build_session(master: str = "local[*]", app_name: str = "carlot",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

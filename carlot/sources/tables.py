@@ -51,10 +51,17 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> DataFrame:
+              partition_by: list[str] | None = None, only_partitions: bool = False) -> DataFrame:
+        """Write ``df`` as table ``name`` and read it back.
+
+        An overwrite replaces the whole table, or with ``only_partitions`` just
+        the partitions present in ``df`` (the others are kept).
+        """
         writer = df.write.mode(mode).format("parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.partitionBy(*partition_by).option(
+                "partitionOverwriteMode", "dynamic" if only_partitions else "static"
+            )
         writer.save(self.path(name))
         return self.read(name)
 

@@ -184,12 +184,17 @@ def newest_insight_changes(graded: DataFrame) -> DataFrame:
 
 
 def run_latest_insights(messages: DataFrame, baseline: DataFrame, store: TableStore, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Upsert the newest insight of every ad into a serving table keyed by id."""
+                        trigger: dict | None = None, buckets: int = 16) -> StreamingQuery:
+    """Upsert the newest insight of every ad into a serving table keyed by id.
+
+    The table is partitioned into ``buckets`` id buckets and a micro-batch
+    rewrites only the buckets its ads fall in; size ``buckets`` so that one
+    bucket stays a few hundred megabytes as the table grows.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("change") == 1).select(*GRADED_COLUMNS)
-        replace_rows(store, "stream/latest_insights", rows, schema.ID, batch_id)
+        replace_rows(store, "stream/latest_insights", rows, schema.ID, batch_id, buckets)
 
     return _start(newest_insight_changes(grade_stream(messages, baseline)), checkpoint, trigger, foreach=write)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,10 +54,30 @@ class Field:
     wrong: Column
 
 
+def member_columns(key: str) -> tuple[str, str]:
+    """Names of the helper columns holding a member's kind and its text."""
+    return f"_kind_{key}", f"_text_{key}"
+
+
+def with_members(df: DataFrame, v: Column, keys: list[str]) -> DataFrame:
+    """Add, once per member, its JSON kind and its value as text.
+
+    Later expressions refer to these columns by name, so every VARIANT lookup
+    runs once per row instead of once per use.
+    """
+    cols = {}
+    for key in keys:
+        kind_col, text_col = member_columns(key)
+        cols[kind_col] = kind(v, f"$.{key}")
+        cols[text_col] = F.try_variant_get(v, f"$.{key}", "string")
+    return df.withColumns(cols)
+
+
 def read_field(v: Column, key: str, dtype: T.DataType) -> Field:
+    """A member read with a declared type; needs the columns added by ``with_members``."""
     path = f"$.{key}"
-    k = kind(v, path)
-    text = F.try_variant_get(v, path, "string")
+    kind_col, text_col = member_columns(key)
+    k, text = F.col(kind_col), F.col(text_col)
     is_string = F.coalesce(k == "STRING", F.lit(False))
     blank = is_string & F.coalesce(is_blank(text), F.lit(False))
     absent = k.isNull() | (k == "VOID")

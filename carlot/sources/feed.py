@@ -25,6 +25,15 @@ def _fields(v):
     return {c: jf.read_field(v, schema.FEED_KEYS[c], types[c]) for c in schema.AD_COLUMNS}
 
 
+def _with_members(messages: DataFrame, payload: str) -> DataFrame:
+    parsed = messages.withColumn("_v", jf.parse(F.col(payload)))
+    return jf.with_members(parsed, F.col("_v"), [schema.FEED_KEYS[c] for c in schema.AD_COLUMNS])
+
+
+def _helpers() -> list[str]:
+    return ["_v"] + [n for c in schema.AD_COLUMNS for n in jf.member_columns(schema.FEED_KEYS[c])]
+
+
 def parse_messages(messages: DataFrame, keep: list[str] | None = None, payload: str = "payload") -> DataFrame:
     """Bind each payload's members to the 18 ad columns, without cleaning.
 
@@ -32,11 +41,8 @@ def parse_messages(messages: DataFrame, keep: list[str] | None = None, payload:
     not a JSON object gives nulls everywhere.
     """
     keep = keep if keep is not None else ["msg_id"]
-    v = F.col("_v")
-    fields = _fields(v)
-    return messages.withColumn("_v", jf.parse(F.col(payload))).select(
-        *keep, *[fields[c].value.alias(c) for c in schema.AD_COLUMNS]
-    )
+    fields = _fields(F.col("_v"))
+    return _with_members(messages, payload).select(*keep, *[fields[c].value.alias(c) for c in schema.AD_COLUMNS])
 
 
 def typed_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
@@ -49,26 +55,30 @@ def typed_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """
     v = F.col("_v")
     fields = _fields(v)
+    step = _with_members(messages, payload)
+    # Per column: the bound value, and whether it was blank or of the wrong kind.
+    step = step.withColumns({
+        **{f"_raw_{c}": F.when(~fields[c].blank, fields[c].value) for c in schema.AD_COLUMNS},
+        **{f"_wrong_{c}": fields[c].wrong for c in schema.AD_COLUMNS},
+        "_object": jf.is_object(v),
+        "_no_id": fields[schema.ID].absent | fields[schema.ID].blank,
+    })
     cleaned = {}
     for c in schema.AD_COLUMNS:
-        value = F.when(~fields[c].blank, fields[c].value)
+        value = F.col(f"_raw_{c}")
         if c in schema.BYTE_WIDTHS:
             value = truncate_utf8(value, schema.BYTE_WIDTHS[c])
-        cleaned[c] = value
+        cleaned[f"_{c}"] = value
     any_wrong = F.lit(False)
     for c in schema.AD_COLUMNS:
-        any_wrong = any_wrong | fields[c].wrong
-    uid = fields[schema.ID]
+        any_wrong = any_wrong | F.col(f"_wrong_{c}")
     reason = (
-        F.when(~jf.is_object(v), F.lit("malformed"))
-        .when(uid.absent | uid.blank, F.lit("missing_id"))
+        F.when(~F.col("_object"), F.lit("malformed"))
+        .when(F.col("_no_id"), F.lit("missing_id"))
         .when(any_wrong, F.lit("bad_value"))
     )
-    return (
-        messages.withColumn("_v", jf.parse(F.col(payload)))
-        .withColumns({**{f"_{c}": cleaned[c] for c in schema.AD_COLUMNS}, "reason": reason})
-        .drop("_v")
-    )
+    helpers = _helpers() + [f"_raw_{c}" for c in schema.AD_COLUMNS] + [f"_wrong_{c}" for c in schema.AD_COLUMNS]
+    return step.withColumns({**cleaned, "reason": reason}).drop(*helpers, "_object", "_no_id")
 
 
 def accepted_versions(typed: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -11,9 +11,22 @@ from carlot import schema
 from carlot.session import checkpoint_root, dataset_tag, output_root
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input with fewer splits than the session's cores over all of them.
+
+    A table stored as one large row group is read by a single task, and so is
+    every row-wise step before the first shuffle (cleaning, JSON parsing,
+    map-side aggregation). An input with enough splits is returned as it is.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one input table stored as Parquet under ``source_dir``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Read one input table stored as Parquet under ``source_dir``, spread over the cores."""
+    return spread(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_ads(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:

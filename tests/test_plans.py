@@ -54,3 +54,12 @@ def test_price_drops_limits_versions_before_the_shuffle(spark, data_dir):
 
     text = plan(dump.price_drops(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in text
+
+
+def test_single_split_inputs_are_spread_over_the_cores(spark, scratch):
+    from carlot.sources.tables import spread
+
+    one = spark.range(1000).coalesce(1)
+    assert "RoundRobinPartitioning" in plan(spread(one, 4))
+    many = spark.range(1000).repartition(8)
+    assert spread(many, 4) is many

@@ -104,7 +104,7 @@ def price_drops(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     return out.where((F.col("previous_price") > 0) & (F.col("price") > 0) & (F.col("price") < F.col("previous_price"))).select(
         "*", (F.col("previous_price") - F.col("price")).alias("drop"),
-        ((F.col("previous_price") - F.col("price")) / F.col("previous_price")).alias("drop_share"),
+        F.try_divide(F.col("previous_price") - F.col("price"), F.col("previous_price")).alias("drop_share"),
     )
 
 

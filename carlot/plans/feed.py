@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from carlot import schema
 from carlot.plans.batch import store_for
 from carlot.sources import feed
-from carlot.sources.tables import read_table
+from carlot.sources.tables import read_table, spread
 
 
 def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "ad_messages")
+    # Parsing JSON is the costly per-row step, so a feed stored in few splits is
+    # spread over all cores first.
+    return spread(read_table(spark, source_dir, "ad_messages"))
 
 
 def parse_ad_messages(spark: SparkSession, source_dir: str) -> DataFrame:

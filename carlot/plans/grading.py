@@ -172,7 +172,7 @@ def label_distribution(spark: SparkSession, source_dir: str, output_root: str |
     full = labels.join(F.broadcast(counts), "deal", "left").select("deal", F.coalesce("ads", F.lit(0)).alias("ads"))
     # Four rows at most: the share's total is a window over the whole (tiny) frame.
     total = F.sum("ads").over(Window.partitionBy())
-    return full.select("deal", "ads", (F.col("ads") / total).cast("double").alias("share"))
+    return full.select("deal", "ads", F.try_divide(F.col("ads"), total).cast("double").alias("share"))
 
 
 def label_distribution_by_make(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:

@@ -78,7 +78,11 @@ def typed_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
         .when(any_wrong, F.lit("bad_value"))
     )
     helpers = _helpers() + [f"_raw_{c}" for c in schema.AD_COLUMNS] + [f"_wrong_{c}" for c in schema.AD_COLUMNS]
-    return step.withColumns({**cleaned, "reason": reason}).drop(*helpers, "_object", "_no_id")
+    typed = step.withColumns({**cleaned, "reason": reason}).drop(*helpers, "_object", "_no_id")
+    # Emit each row through a generator: a later filter on ``reason`` (accepted or
+    # refused rows) then stays above it, instead of being pushed down and having
+    # every helper column, and the JSON parse itself, inlined into the condition.
+    return typed.select(F.inline(F.array(F.struct(*typed.columns))))
 
 
 def accepted_versions(typed: DataFrame, keep: list[str] | None = None) -> DataFrame:

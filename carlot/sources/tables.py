@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +96,20 @@ class TableStore:
         return self.work_path("stage", label)
 
     def checkpoint_path(self, job: str) -> str:
-        """Checkpoint location of a streaming job writing into this store."""
-        return self.work_path("streams", job)
+        """Checkpoint location of a streaming job writing into this store.
+
+        The location carries a generation id kept with the store's outputs: if
+        the outputs are removed, the next run starts a new checkpoint instead
+        of trusting state that describes outputs which no longer exist.
+        """
+        marker = f"_streams/{job}"
+        if self.exists(marker):
+            generation = self.spark.read.text(self.path(marker)).first()[0]
+        else:
+            generation = uuid.uuid4().hex
+            self.spark.createDataFrame([(generation,)], "g string").coalesce(1).write.mode(
+                "overwrite").text(self.path(marker))
+        return self.work_path("streams", f"{job}/{generation}")
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Materialize an intermediate result in the checkpoint folder and read it back.

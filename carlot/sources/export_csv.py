@@ -83,10 +83,13 @@ def parse_lines(lines: DataFrame, fields: list[str] | None = None, keep: list[st
     keep = keep if keep is not None else ["line_id"]
     parts = lines.select(*keep, "line", split_fields(F.col("line")).alias("_f"))
     fits = F.size("_f") == len(fields)
-    return parts.select(
+    parsed = parts.select(
         *keep, "line", F.size("_f").alias("field_count"),
         *[F.when(fits, F.col("_f")[i]).alias(name) for i, name in enumerate(fields)],
     )
+    # Emitted through a generator so later filters on the field count stay above
+    # the split instead of repeating it inside their conditions.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def int_or_null(text: Column) -> Column:

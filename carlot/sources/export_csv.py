@@ -134,3 +134,56 @@ def typed_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame
         .when(bad, F.lit("bad_number"))
     )
     return parsed.select(*keep, "line", *cols, reason.alias("reason"))
+
+
+def write_csv(df: DataFrame, path: str, dialect: str = "backslash", single_file: bool = True) -> None:
+    """Write rows as headerless, gzipped CSV at ``path``, replacing it.
+
+    ``backslash``: the export dialect above (no quoting, backslash escapes, null
+    as an empty field). ``quoted``: Spark's CSV writer with double quotes; an
+    empty string is written as ``""`` and a null as an empty field.
+    ``single_file`` funnels the rows through one writer task after all earlier
+    work has run in parallel.
+    """
+    if dialect == "backslash":
+        out = to_lines(df, df.columns)
+        (out.repartition(1) if single_file else out).write.mode("overwrite").option(
+            "compression", "gzip").text(path)
+    elif dialect == "quoted":
+        out = df.repartition(1) if single_file else df
+        (
+            out.write.mode("overwrite").option("compression", "gzip").option("header", "false")
+            .option("quote", '"').option("escape", '"').option("emptyValue", '""')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("dateFormat", "yyyy-MM-dd").csv(path)
+        )
+    else:
+        raise ValueError(f"unknown CSV dialect {dialect!r}")
+
+
+def read_csv(spark, path: str, names: list[str], dialect: str = "backslash") -> DataFrame:
+    """Read headerless CSV (plain or gzipped) into named text columns; lines of another width are dropped.
+
+    With the ``quoted`` dialect quoted fields may hold commas and line breaks;
+    Spark's CSV reader returns both an empty string and a missing value as null
+    there, so only the ``backslash`` dialect tells them apart (an empty field is
+    an empty string).
+    """
+    if dialect == "backslash":
+        lines = spark.read.text(path).withColumnRenamed("value", "line")
+        parsed = parse_lines(lines, names, keep=[])
+        return parsed.where(F.col("field_count") == len(names)).select(*names)
+    if dialect == "quoted":
+        schema_ddl = ", ".join(f"`{n}` string" for n in names)
+        return (
+            spark.read.schema(schema_ddl).option("header", "false").option("quote", '"')
+            .option("escape", '"').option("multiLine", "true").option("mode", "DROPMALFORMED")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path)
+        )
+    raise ValueError(f"unknown CSV dialect {dialect!r}")
+
+
+def write_json(df: DataFrame, path: str, keep_nulls: bool = True) -> None:
+    """Write UTF-8 JSON Lines at ``path`` (replacing it), with nulls written out or left out."""
+    df.write.mode("overwrite").option("ignoreNullFields", str(not keep_nulls).lower()).json(path)

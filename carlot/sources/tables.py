@@ -127,3 +127,14 @@ def stage_view(store: TableStore, df: DataFrame, name: str) -> DataFrame:
     staged = store.stage(df, name)
     staged.createOrReplaceTempView(name)
     return staged
+
+
+def repartition_by(df: DataFrame, cols: list[str], num_partitions: int | None = None,
+                   persist: bool = False) -> DataFrame:
+    """Hash-distribute rows by ``cols`` (optionally keeping them for reuse).
+
+    Worth it only when later steps group or join on the same columns; the
+    grading jobs group by id and by peer group, so they do not use it.
+    """
+    out = df.repartition(num_partitions, *cols) if num_partitions else df.repartition(*cols)
+    return out.persist() if persist else out

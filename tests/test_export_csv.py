@@ -47,3 +47,26 @@ def test_plain_decimal_reads_back_to_same_double(spark):
     text = [r[0] for r in df.select(export_csv.plain_decimal(F.col("p"))).collect()]
     assert all("E" not in t for t in text[:7])
     assert [float(t) for t in text] == values
+
+
+def test_csv_dialects_round_trip(spark, scratch):
+    # Made-up rows with separators, quotes, a backslash, an accent, an empty string and a null.
+    rows = [('a,b', 'say "hi"', "back\\slash"), ("é", "", None)]
+    df = spark.createDataFrame(rows, "x string, y string, z string")
+    names = ["x", "y", "z"]
+    export_csv.write_csv(df, f"{scratch}/bs", "backslash")
+    back = export_csv.read_csv(spark, f"{scratch}/bs", names, "backslash")
+    assert sorted(back.collect(), key=repr) == sorted(
+        [("a,b", 'say "hi"', "back\\slash"), ("é", "", "")], key=repr)
+    export_csv.write_csv(df, f"{scratch}/q", "quoted")
+    back = export_csv.read_csv(spark, f"{scratch}/q", names, "quoted")
+    # Spark's CSV reader turns the quoted empty string back into null.
+    assert sorted(back.collect(), key=repr) == sorted([rows[0], ("é", None, None)], key=repr)
+
+
+def test_write_json_keeps_or_drops_nulls(spark, scratch):
+    df = spark.createDataFrame([("a", None)], "k string, v string")
+    export_csv.write_json(df, f"{scratch}/with", keep_nulls=True)
+    export_csv.write_json(df, f"{scratch}/without", keep_nulls=False)
+    assert spark.read.text(f"{scratch}/with").first()[0] == '{"k":"a","v":null}'
+    assert spark.read.text(f"{scratch}/without").first()[0] == '{"k":"a"}'

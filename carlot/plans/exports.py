@@ -40,10 +40,9 @@ def write_csv_export(df: DataFrame, path: str, single_file: bool = True) -> Data
     (``repartition(1)`` keeps the work before it parallel); without it every
     task writes its own gzip part.
     """
-    lines = export_csv.to_lines(df)
-    out = lines.repartition(1) if single_file else lines
-    out.write.mode("overwrite").option("compression", "gzip").text(path)
-    return lines
+    rows = df.select(*schema.EXPORT_FIELDS)
+    export_csv.write_csv(rows, path, "backslash", single_file)
+    return export_csv.to_lines(rows)
 
 
 def export_insights_csv(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
@@ -58,7 +57,7 @@ def write_insights_json(spark: SparkSession, source_dir: str, output_root: str |
     store = store_for(spark, source_dir, output_root)
     insights = graded_insights(spark, source_dir, schema.GUARDED, store, "write_insights_json")
     path = store.path("exports/insights_json")
-    insights.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    export_csv.write_json(insights, path, keep_nulls=True)
     return spark.read.schema(INSIGHT_SCHEMA).json(path)
 
 
@@ -68,7 +67,7 @@ def sample_insights_json(spark: SparkSession, source_dir: str, output_root: str
     insights = graded_insights(spark, source_dir, schema.PLAIN, store, "sample_insights_json")
     sample = clean.rename_fields(sampling.sample_hashed(insights)).select(*SAMPLE_JSON_FIELDS)
     path = store.path("exports/insights_sample_json")
-    sample.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
+    export_csv.write_json(sample, path, keep_nulls=False)
     return spark.read.schema(sample.schema).json(path)
 
 
@@ -106,7 +105,7 @@ def export_csv_to_json(spark: SparkSession, source_dir: str, output_root: str |
                 "export_quarantine")
     accepted = records.where(F.col("reason").isNull()).select("line_id", *schema.EXPORT_FIELDS)
     path = store.path("exports/previous_export_json")
-    accepted.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    export_csv.write_json(accepted, path, keep_nulls=True)
     return spark.read.schema(accepted.schema).json(path)
 
 

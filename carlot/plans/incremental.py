@@ -31,8 +31,9 @@ def upsert_versions(store: TableStore, table: str, updates: DataFrame, key: str
     The list of touched buckets has at most one entry per bucket, so it is
     small enough to bring to the driver as a partition filter.
     """
-    newest = versions.dedup_latest(updates.select(*schema.AD_COLUMNS)).withColumn(BUCKET_COL, id_bucket(key))
-    newest = store.stage(newest, f"{table.replace('/', '_')}_updates")
+    # The merge applies the newest-version rule to stored and new rows alike, so
+    # several versions of one id among the updates need no separate pass.
+    newest = updates.select(*schema.AD_COLUMNS).withColumn(BUCKET_COL, id_bucket(key))
     touched = sorted(r[0] for r in newest.select(BUCKET_COL).distinct().collect())
     if not touched:
         return store.read(table)

@@ -102,3 +102,16 @@ def test_hot_ids_are_ranked_like_the_window(spark, scratch):
     split = versions.rank_versions(df, hot_id_rows=50, store=store)
     cols = [c for c in plain.columns]
     assert sorted(split.select(*cols).collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_hot_path_ranks_dirty_data_like_sql(spark, data_dir, scratch):
+    from carlot.plans.dump import RANKED_VERSIONS_SQL
+    from carlot.sources.tables import TableStore, read_ads
+    from tests.compare import diff_rows, duck_connection, duck_rows, spark_rows
+
+    source = f"{data_dir}/odd"
+    store = TableStore(spark, scratch, "rank-odd")
+    ranked = versions.rank_versions(read_ads(spark, source), hot_id_rows=2, store=store)
+    cols = ranked.columns
+    extra, missing = diff_rows(spark_rows(ranked, cols), duck_rows(duck_connection(source), RANKED_VERSIONS_SQL, cols))
+    assert not extra and not missing

@@ -23,7 +23,14 @@ MAX_BROADCAST_ROWS = 2_000_000
 SALT_BUCKETS = 64
 
 # Exact decimal used for sums: any order of additions gives the same total.
-SUM_TYPE = "decimal(38,10)"
+# Values are kept to the millionth; a value beyond 1e32 cannot be held and is
+# left out of both the sum and the count rather than failing the job.
+SUM_TYPE = "decimal(38,6)"
+
+
+def summable(c: Column) -> Column:
+    """The value as an exact decimal for summing, null when it cannot be held."""
+    return c.try_cast(SUM_TYPE)
 
 
 def _usable(c: str, ignore_zero: bool) -> Column:
@@ -40,8 +47,8 @@ def metric_sums(df: DataFrame, keys: list[str] | None = None, ignore_zero: bool
     keys = keys or schema.PEER_KEYS
     aggs = [F.count(F.lit(1)).alias("ads")] if with_count else []
     for m in METRICS:
-        value = _usable(m, ignore_zero)
-        aggs.append(F.sum(value.cast(SUM_TYPE)).alias(f"sum_{m}"))
+        value = summable(_usable(m, ignore_zero))
+        aggs.append(F.sum(value).alias(f"sum_{m}"))
         aggs.append(F.count(value).alias(f"n_{m}"))
     return df.groupBy(*keys).agg(*aggs)
 
@@ -125,7 +132,7 @@ def metric_average(df: DataFrame, keys: list[str] | None = None,
         ])).alias("_m"),
     ).select(*keys, "_m.metric", "_m.value").where(F.col("value") != 0)
     return long.groupBy(*keys, "metric").agg(
-        (F.sum(F.col("value").cast(SUM_TYPE)).cast("double") / F.count("value")).alias("average"),
+        (F.sum(summable(F.col("value"))).cast("double") / F.count(summable(F.col("value")))).alias("average"),
         F.count("value").alias("rows"),
     )
 

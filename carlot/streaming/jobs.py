@@ -247,8 +247,8 @@ def run_running_baseline(messages: DataFrame, store: TableStore, checkpoint: str
         ch = F.col("change")
         aggs = [F.sum(ch).cast("bigint").alias("ads")]
         for m in base_ops.METRICS:
-            usable = F.nullif(F.col(m), F.lit(0))
-            aggs.append(F.sum(usable.cast(base_ops.SUM_TYPE) * ch).alias(f"sum_{m}"))
+            usable = base_ops.summable(F.nullif(F.col(m), F.lit(0)))
+            aggs.append(F.sum(usable * ch).alias(f"sum_{m}"))
             aggs.append(F.sum(F.when(usable.isNotNull(), ch).otherwise(0)).cast("bigint").alias(f"n_{m}"))
         deltas = batch.groupBy(*schema.PEER_KEYS).agg(*aggs)
         write_batch_partition(deltas, store, "stream/baseline_deltas", batch_id)

@@ -104,3 +104,11 @@ def test_salted_join_equals_broadcast_join(ads):
     broadcast = baseline.attach_baseline(latest, base)
     salted = baseline.attach_baseline(latest, base, max_broadcast_rows=0, salt_buckets=5)
     assert sorted(broadcast.collect(), key=repr) == sorted(salted.collect(), key=repr)
+
+
+def test_absurd_values_do_not_fail_the_baseline(spark):
+    # A made-up price far beyond any decimal sum is left out instead of failing the job.
+    df = spark.createDataFrame([("m", "x", 10, 1e35, 2000), ("m", "x", 20, 5000.0, 2002)],
+                               "make string, model string, mileage int, price double, year int")
+    row = baseline.peer_baseline(df).first()
+    assert row["avg_price"] == 5000.0 and row["avg_mileage"] == 15 and row["avg_year"] == 2001

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +20,21 @@ from carlot.functions.text import is_blank
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let an object repeat a member name, as JSON allows; the last value wins."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(payload: Column) -> Column:
-    """The payload as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """The payload as a VARIANT, or null when it is not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows. Inside a
+    list nothing but further elements can follow, and inside an object not even those.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"value":'), payload, F.lit("}"))).isNotNull()
+    second = F.try_variant_get(listed, "$[1]", "variant")
+    return F.when(alone & second.isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def kind(v: Column, path: str = "$") -> Column:

@@ -1,9 +1,9 @@
 """Peer baselines: average mileage, price and year per (make, model), and attaching them to ads.
 
-Averages are sums divided by counts. Sums run over exact decimals, so the
-result does not depend on how rows are split across tasks or in which order
-they are added; a baseline is a partial aggregation, so a hot peer group is
-pre-aggregated in every map task before the shuffle.
+Averages are sums divided by counts: whole-number metrics are summed as
+integers, prices as doubles, so every value counts however large or small. A
+baseline is a partial aggregation, so a hot peer group is pre-aggregated in
+every map task before the shuffle.
 """
 
 from __future__ import annotations
@@ -22,39 +22,24 @@ METRICS = ["mileage", "price", "year"]
 MAX_BROADCAST_ROWS = 2_000_000
 SALT_BUCKETS = 64
 
-# Exact decimal used for sums: any order of additions gives the same total.
-# Values are kept to the millionth; a value beyond 1e32 cannot be held and is
-# left out of both the sum and the count rather than failing the job.
-SUM_TYPE = "decimal(38,6)"
-
-
-def summable(c: Column) -> Column:
-    """The value as an exact decimal for summing, null when it cannot be held."""
-    return c.try_cast(SUM_TYPE)
-
-
 def _usable(c: str, ignore_zero: bool) -> Column:
     return F.nullif(F.col(c), F.lit(0)) if ignore_zero else F.col(c)
 
 
 def metric_sums(df: DataFrame, keys: list[str] | None = None, ignore_zero: bool = True,
                 with_count: bool = True) -> DataFrame:
-    """Per peer group: ``sum_<metric>`` (exact decimal) and ``n_<metric>`` of the usable values.
-
-    Sums and counts add up across partial results, so they are the state a
-    baseline is built from and the state a running baseline maintains.
-    """
+    """Per peer group: ``sum_<metric>`` and ``n_<metric>`` of the usable values."""
     keys = keys or schema.PEER_KEYS
     aggs = [F.count(F.lit(1)).alias("ads")] if with_count else []
     for m in METRICS:
-        value = summable(_usable(m, ignore_zero))
+        value = _usable(m, ignore_zero)
         aggs.append(F.sum(value).alias(f"sum_{m}"))
         aggs.append(F.count(value).alias(f"n_{m}"))
     return df.groupBy(*keys).agg(*aggs)
 
 
 def mean_from_sum(total: str, count: str, integer: bool) -> Column:
-    """Mean from an exact sum column and a count column, null when the count is 0.
+    """Mean from a sum column and a count column, null when the count is 0.
 
     With ``integer`` the quotient is truncated toward zero by exact integral
     division (``div``); otherwise it is a double.
@@ -132,7 +117,7 @@ def metric_average(df: DataFrame, keys: list[str] | None = None,
         ])).alias("_m"),
     ).select(*keys, "_m.metric", "_m.value").where(F.col("value") != 0)
     return long.groupBy(*keys, "metric").agg(
-        (F.sum(summable(F.col("value"))).cast("double") / F.count(summable(F.col("value")))).alias("average"),
+        F.avg("value").alias("average"),
         F.count("value").alias("rows"),
     )
 

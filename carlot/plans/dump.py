@@ -92,7 +92,8 @@ def price_drops(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     cleaned, _ = clean.clean_ads(read_ads(spark, source_dir, [c for c in schema.AD_COLUMNS if c not in schema.TEXT_COLUMNS]))
     w = Window.partitionBy(schema.ID).orderBy(*versions.version_order(cleaned))
-    top2 = cleaned.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= 2)
+    # An exact copy of the newest version is not the version before it.
+    top2 = cleaned.distinct().withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= 2)
     pair = top2.groupBy(schema.ID).agg(
         F.max(F.when(F.col("_rank") == 1, F.struct("make", "model", "date", "price"))).alias("_new"),
         F.max(F.when(F.col("_rank") == 2, F.struct("date", "price"))).alias("_old"),
@@ -202,9 +203,10 @@ PRICE_DROPS_SQL = f"""
 WITH v AS (
   SELECT *, row_number() OVER (
     PARTITION BY unique_id
-    ORDER BY date DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in schema.TIE_BREAK_COLUMNS)}
+    ORDER BY date DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in schema.TIE_BREAK_COLUMNS if c not in schema.TEXT_COLUMNS)}
   ) AS rn
-  FROM ({CLEANED_ADS_SQL}) WHERE unique_id IS NOT NULL
+  FROM (SELECT DISTINCT {", ".join(c for c in schema.AD_COLUMNS if c not in schema.TEXT_COLUMNS)} FROM ({CLEANED_ADS_SQL}))
+  WHERE unique_id IS NOT NULL
 )
 SELECT n.unique_id, n.make, n.model, o.date AS previous_date, n.date, o.price AS previous_price, n.price,
        o.price - n.price AS drop, (o.price - n.price) / o.price AS drop_share

@@ -1,52 +1,28 @@
-"""Folding feed versions into the stored deduplicated ads, once or day by day.
-
-The stored table is partitioned by an id bucket. An upsert merges the new
-versions with the stored rows of the buckets they touch only, and replaces
-just those partitions (dynamic partition overwrite); every other bucket is
-left as it is on storage. The merge is the newest-version rule itself, so an
-older feed version never replaces a newer stored one and re-applying the same
-feed changes nothing.
+"""Folding feed versions into the deduplicated ads, once or day by day.
+
+Feed versions are stored by the day they arrived and never merged in place:
+the ads as of a day are the newest versions among the dump and all days up to
+it. Nothing stored is rewritten, so a stop loses nothing, and merging the same
+feed again changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot import schema
 from carlot.operators import versions
 from carlot.plans.batch import (
-    BUCKET_COL, GRADED_ADS_GUARDED_SQL, LATEST_ADS_SQL, LEAN_COLUMNS, grade_latest, id_bucket,
-    latest_ads, store_for, write_latest,
+    BUCKET_COL, GRADED_ADS_GUARDED_SQL, LATEST_ADS_SQL, LEAN_COLUMNS, grade_latest, latest_ads, store_for, write_latest,
 )
 from carlot.plans.feed import ACCEPTED_VERSIONS_SQL, _messages
 from carlot.sources import feed
 from carlot.sources.tables import TableStore
 
 
-def upsert_versions(store: TableStore, table: str, updates: DataFrame, key: str = schema.ID) -> DataFrame:
-    """Merge ad versions into a stored bucket-partitioned table of newest versions; returns the table.
-
-    Only the buckets that receive an update are read, merged and rewritten.
-    The list of touched buckets has at most one entry per bucket, so it is
-    small enough to bring to the driver as a partition filter.
-    """
-    # The merge applies the newest-version rule to stored and new rows alike, so
-    # several versions of one id among the updates need no separate pass.
-    newest = updates.select(*schema.AD_COLUMNS).withColumn(BUCKET_COL, id_bucket(key))
-    touched = sorted(r[0] for r in newest.select(BUCKET_COL).distinct().collect())
-    if not touched:
-        return store.read(table)
-    current = store.read(table).where(F.col(BUCKET_COL).isin(touched))
-    merged = versions.dedup_latest(current.unionByName(newest))
-    staged = store.stage(merged, f"{table.replace('/', '_')}_merged")
-    (
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL).parquet(store.path(table))
-    )
-    return store.read(table)
-
-
 def _feed_versions(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
     typed = feed.typed_messages(_messages(spark, source_dir))
     day = F.expr("date_from_unix_date(CAST(floor(unix_micros(received_at) / 86400000000) AS INT))")
@@ -55,45 +31,50 @@ def _feed_versions(spark: SparkSession, source_dir: str, store: TableStore) -> D
 
 
 def upsert_latest_ads(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store the dump's newest versions, then merge every accepted feed version into them by id."""
+    """Store the newest version of every ad across the dump and every accepted feed version."""
     store = store_for(spark, source_dir, output_root)
     latest, refused = latest_ads(spark, source_dir)
     store.write(refused, "ads_refused")
-    write_latest(store, latest, "ads_current")
     updates = _feed_versions(spark, source_dir, store)
-    return upsert_versions(store, "ads_current", updates).drop(BUCKET_COL)
+    # The newest-version rule treats dump and feed alike, so neither needs a pass of its own.
+    merged = latest.select(*schema.AD_COLUMNS).unionByName(updates.select(*schema.AD_COLUMNS))
+    return write_latest(store, versions.dedup_latest(merged), "ads_current").drop(BUCKET_COL)
+
+
+def _content(df: DataFrame) -> list:
+    """Row count and a digest of all rows, whatever their order."""
+    return [F.count("*").alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("digest")]
 
 
 def incremental_daily_grading(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Fold the feed into the stored ads one UTC day at a time, regrading everything after each day.
+    """Fold the feed into the ads one UTC day at a time, regrading everything after each day.
 
-    Each finished day is recorded after its insights are written; a rerun
-    resumes after the last recorded day (redoing an unrecorded day is harmless,
-    as upserts are idempotent). Returns the insights after the last day.
+    A day is recorded after its insights are written, together with a digest of
+    the dump and of the feed up to that day. A rerun grades only days whose
+    input is not recorded: those after a stop, and those from the first one
+    that has grown. Returns the insights after the last day.
     """
     store = store_for(spark, source_dir, output_root)
-    state, progress = "daily/ads_current", "daily/progress"
-    done = set()
-    if store.exists(progress):
-        done = {r[0] for r in store.read(progress).collect()}
-    if not done:
-        latest, _ = latest_ads(spark, source_dir)
-        write_latest(store, latest, state)
+    progress = "daily/progress"
+    done = {tuple(r) for r in store.read(progress).collect()} if store.exists(progress) else set()
+    latest, _ = latest_ads(spark, source_dir, LEAN_COLUMNS)
+    dump = store.stage(latest, "daily_dump")
     updates = _feed_versions(spark, source_dir, store)
-    days = sorted(r[0] for r in updates.select("received_day").distinct().collect())
-    for day in days:
-        if day in done:
+    days = updates.groupBy("received_day").agg(*_content(updates)).orderBy("received_day").collect()
+    if not days:
+        return grade_latest(dump, schema.GUARDED, store, "daily", stored=True)
+    seen = hashlib.sha256(repr(dump.agg(*_content(dump)).first()).encode())
+    for day, rows, digest in days:
+        seen.update(f"{day}:{rows}:{digest}".encode())
+        if (day, seen.hexdigest()) in done:
             continue
-        upsert_versions(store, state, updates.where(F.col("received_day") == F.lit(day)))
-        current = store.read(state).select(*LEAN_COLUMNS)
-        insights = grade_latest(current, schema.GUARDED, store, "daily", stored=True)
+        arrived = updates.where(F.col("received_day") <= F.lit(day)).select(*LEAN_COLUMNS)
+        current = versions.dedup_latest(dump.select(*LEAN_COLUMNS).unionByName(arrived))
+        insights = grade_latest(current, schema.GUARDED, store, "daily")
         store.write(insights.withColumn("received_day", F.lit(day)), "daily/insights",
                     partition_by=["received_day"], only_partitions=True)
-        store.write(spark.createDataFrame([(day,)], "received_day date"), progress, mode="append")
-    last = max(days) if days else None
-    if last is None:
-        return grade_latest(store.read(state).select(*LEAN_COLUMNS), schema.GUARDED, store, "daily")
-    return store.read("daily/insights").where(F.col("received_day") == F.lit(last)).drop("received_day")
+        store.write(spark.createDataFrame([(day, seen.hexdigest())], "received_day date, input string"), progress, mode="append")
+    return store.read("daily/insights").where(F.col("received_day") == F.lit(days[-1][0])).drop("received_day")
 
 
 # ---------------------------------------------------------------------------

@@ -6,6 +6,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carlot import schema
 from carlot.operators import clean, sampling, versions
@@ -30,17 +31,17 @@ def append_to_table(df: DataFrame, table: str, path: str) -> DataFrame:
     return spark.table(table)
 
 
-def table_append(spark: SparkSession, source_dir: str, output_root: str | None = None,
-                 table: str | None = None) -> DataFrame:
-    """Append the production insights to a table, creating it when absent.
+def table_append(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Append the production insights to the insights history, creating it when absent.
 
-    Without ``table`` each call appends to a new table, so the result is one
-    run's rows; with a name, every call adds the same rows again.
+    Every run adds its rows under a ``run_id`` of its own, and returns them.
     """
     store = store_for(spark, source_dir, output_root)
-    name = table or f"insights_appended_{uuid.uuid4().hex[:12]}"
+    run_id = uuid.uuid4().hex
     insights = graded_insights(spark, source_dir, schema.GUARDED, store, "table_append")
-    return append_to_table(insights, _table_name(store, name), store.path(f"tables/{name}"))
+    history = append_to_table(insights.withColumn("run_id", F.lit(run_id)),
+                              _table_name(store, "insights_history"), store.path("tables/insights_history"))
+    return history.where(F.col("run_id") == run_id).drop("run_id")
 
 
 def write_clustered_ads(spark: SparkSession, source_dir: str, output_root: str | None = None,

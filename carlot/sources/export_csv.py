@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 from carlot import schema
 
-# One field: escaped characters or anything but a backslash or comma, then the comma
-# that ends it (a comma is appended to every line so the last field ends the same way).
-FIELD_PATTERN = r"(?s)((?:\\.|[^\\,])*),"
+# One field: the comma before it (one is put before every line, so the first field starts the
+# same way), then escaped characters or anything but a backslash or comma. Possessive, so that
+# long fields need no backtracking; a backslash that ends the line stands for itself.
+FIELD_PATTERN = r"(?s),((?:[^\\,]++|\\.|\\\z)*+)"
 ESCAPED_CHAR = r"(?s)\\(.)"
 NEEDS_ESCAPE = r"([,\\\"'\r\n])"
 
@@ -30,7 +31,7 @@ DOUBLE_FIELDS = ["price"]
 
 def split_fields(line: Column) -> Column:
     """The line's fields, unescaped, as an array (an empty line gives one empty field)."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.regexp_replace(f, ESCAPED_CHAR, "$1"))
 
 
@@ -38,24 +39,22 @@ def escape_field(c: Column) -> Column:
     return F.regexp_replace(c, NEEDS_ESCAPE, r"\\$1")
 
 
-def _trimmed_decimal(c: Column, scale: int) -> Column:
-    digits = c.try_cast(f"decimal(38,{scale})").cast("string")
-    return F.regexp_replace(F.regexp_replace(digits, "0+$", ""), r"\.$", "")
-
-
 def plain_decimal(c: Column) -> Column:
-    """A double as decimal text that reads back to the same double, without an exponent
-    where a decimal of 38 digits can hold it (whole numbers up to 1e38, fractions
-    with 17 significant digits)."""
-    whole = c == F.floor(c)
+    """A double as decimal text without an exponent that reads back to the same double.
+
+    Moves the decimal point in the shortest text that identifies the double.
+    """
     shortest = c.cast("string")
+    parts = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign, first, rest = (F.regexp_extract(shortest, parts, i) for i in (1, 2, 3))
+    power = F.regexp_extract(shortest, parts, 4).try_cast("int")
+    rest = F.when(rest == "0", "").otherwise(rest)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
+    large = F.concat(sign, first, F.rpad(F.substring(rest, F.lit(1), power), power, F.lit("0")),
+                     F.when(F.length(rest) > power, F.concat(F.lit("."), F.substring(rest, power + 1, F.length(rest)))).otherwise(""))
     return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(whole & (F.abs(c) < F.lit(9e18)), c.cast("bigint").cast("string"))
-        .when(whole, F.coalesce(c.try_cast("decimal(38,0)").cast("string"), shortest))
-        .when(~shortest.contains("E"), shortest)
-        .when(F.abs(c) < F.lit(1.0), F.coalesce(_trimmed_decimal(c, 37), shortest))
-        .otherwise(F.coalesce(_trimmed_decimal(c, 18), shortest))
+        F.when(~shortest.contains("E"), F.regexp_replace(shortest, r"\.0$", ""))
+        .when(power < 0, small).otherwise(large)
     )
 
 
@@ -161,8 +160,16 @@ def write_csv(df: DataFrame, path: str, dialect: str = "backslash", single_file:
         raise ValueError(f"unknown CSV dialect {dialect!r}")
 
 
+def misfit_lines(spark, path: str, names: list[str]) -> DataFrame:
+    """Lines of a backslash-escaped file that ``read_csv`` leaves out: another number of fields than ``names``."""
+    parsed = parse_lines(spark.read.text(path).withColumnRenamed("value", "line"), names, keep=[])
+    return parsed.where(F.col("field_count") != len(names)).select("line", "field_count")
+
+
 def read_csv(spark, path: str, names: list[str], dialect: str = "backslash") -> DataFrame:
-    """Read headerless CSV (plain or gzipped) into named text columns; lines of another width are dropped.
+    """Read headerless CSV (plain or gzipped) into named text columns.
+
+    Lines of another width are left out; ``misfit_lines`` returns them.
 
     With the ``quoted`` dialect quoted fields may hold commas and line breaks;
     Spark's CSV reader returns both an empty string and a missing value as null

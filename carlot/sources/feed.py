@@ -26,6 +26,7 @@ def _fields(v):
 
 
 def _with_members(messages: DataFrame, payload: str) -> DataFrame:
+    jf.accept_repeated_names(messages.sparkSession)
     parsed = messages.withColumn("_v", jf.parse(F.col(payload)))
     return jf.with_members(parsed, F.col("_v"), [schema.FEED_KEYS[c] for c in schema.AD_COLUMNS])
 
@@ -105,6 +106,7 @@ def member_kinds(messages: DataFrame, payload: str = "payload") -> DataFrame:
     ``double`` for numbers that are not all such integers, ``boolean``,
     ``struct``, ``array``; ``string`` for strings, mixed kinds, or only nulls.
     """
+    jf.accept_repeated_names(messages.sparkSession)
     v = jf.parse(F.col(payload))
     members = (
         messages.select(v.alias("_v")).where(jf.is_object(F.col("_v")))

@@ -77,7 +77,8 @@ class TableStore:
                 "partitionOverwriteMode", "dynamic" if only_partitions else "static"
             )
         writer.save(self.path(name))
-        return self.read(name)
+        # A partitioned table without rows has no file to take a schema from.
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -93,7 +94,12 @@ class TableStore:
         return f"{checkpoint_root(self.spark)}/carlot/{self.work_key}/{kind}/{label}"
 
     def stage_path(self, label: str) -> str:
-        return self.work_path("stage", label)
+        """A new folder for one intermediate result, kept apart by application.
+
+        The folders of an application can be removed once it has ended.
+        """
+        application = self.spark.sparkContext.applicationId
+        return self.work_path("stage", f"{application}/{label}-{uuid.uuid4().hex[:12]}")
 
     def checkpoint_path(self, job: str) -> str:
         """Checkpoint location of a streaming job writing into this store.
@@ -112,29 +118,7 @@ class TableStore:
         return self.work_path("streams", f"{job}/{generation}")
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Materialize an intermediate result in the checkpoint folder and read it back.
-
-        The folder is named by the label, so a rerun replaces it instead of
-        leaving another copy behind.
-        """
+        """Materialize an intermediate result in the checkpoint folder and read it back."""
         path = self.stage_path(label)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-
-def stage_view(store: TableStore, df: DataFrame, name: str) -> DataFrame:
-    """Materialize an intermediate result and (re)register it as a session view named ``name``."""
-    staged = store.stage(df, name)
-    staged.createOrReplaceTempView(name)
-    return staged
-
-
-def repartition_by(df: DataFrame, cols: list[str], num_partitions: int | None = None,
-                   persist: bool = False) -> DataFrame:
-    """Hash-distribute rows by ``cols`` (optionally keeping them for reuse).
-
-    Worth it only when later steps group or join on the same columns; the
-    grading jobs group by id and by peer group, so they do not use it.
-    """
-    out = df.repartition(num_partitions, *cols) if num_partitions else df.repartition(*cols)
-    return out.persist() if persist else out
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carlot import schema
 from carlot.operators import baseline as base_ops
-from carlot.operators import scoring
+from carlot.operators import scoring, versions
 from carlot.sources import feed
 from carlot.sources.tables import TableStore
 from carlot.streaming import state
-from carlot.streaming.sinks import replace_rows, write_batch_partition
+from carlot.streaming.sinks import write_batch_partition
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -174,96 +174,70 @@ def read_alerts(store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Newest insight per ad: serving table and label counts
 
-NEWEST_INSIGHT_ORDER = ["date", "msg_id"]
 
+def newest_insights(graded: DataFrame) -> DataFrame:
+    """The newest graded insight per ad: latest date, a null date losing, ties to the larger msg_id."""
+    order = ["date", "msg_id"]
+    rest = [c for c in graded.columns if c not in (schema.ID, *order)]
+    best = graded.groupBy(schema.ID).agg(F.max(F.struct(*order, *rest)).alias("best"))
+    return best.select(*[F.col(c) if c == schema.ID else F.col(f"best.{c}") for c in graded.columns])
 
-def newest_insight_changes(graded: DataFrame) -> DataFrame:
-    """Changes of the newest graded insight per ad (latest date, null dates losing, ties to the larger msg_id)."""
-    carry = [c for c in GRADED_COLUMNS if c not in (schema.ID,)]
-    return state.newest_changes(graded, schema.ID, NEWEST_INSIGHT_ORDER, carry)
 
+def _run_insight_log(messages: DataFrame, baseline: DataFrame, store: TableStore, table: str, columns: list[str],
+                     checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(newest_insights(batch.select(*columns)), store, table, batch_id)
 
-def run_latest_insights(messages: DataFrame, baseline: DataFrame, store: TableStore, checkpoint: str,
-                        trigger: dict | None = None, buckets: int = 16) -> StreamingQuery:
-    """Upsert the newest insight of every ad into a serving table keyed by id.
-
-    The table is partitioned into ``buckets`` id buckets and a micro-batch
-    rewrites only the buckets its ads fall in; size ``buckets`` so that one
-    bucket stays a few hundred megabytes as the table grows.
-    """
+    return _start(grade_stream(messages, baseline), checkpoint, trigger, foreach=write)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("change") == 1).select(*GRADED_COLUMNS)
-        replace_rows(store, "stream/latest_insights", rows, schema.ID, batch_id, buckets)
 
-    return _start(newest_insight_changes(grade_stream(messages, baseline)), checkpoint, trigger, foreach=write)
+def run_latest_insights(messages: DataFrame, baseline: DataFrame, store: TableStore, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Log each micro-batch's newest insight per ad; reading the log gives the newest of all."""
+    return _run_insight_log(messages, baseline, store, "stream/insight_log", GRADED_COLUMNS, checkpoint, trigger)
 
 
 def read_latest_insights(store: TableStore) -> DataFrame:
-    return store.read("stream/latest_insights").select(*GRADED_COLUMNS)
+    return newest_insights(store.read("stream/insight_log").select(*GRADED_COLUMNS))
 
 
 def run_label_counts(messages: DataFrame, baseline: DataFrame, store: TableStore, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-label counts of the newest insights: each batch stores its net change per label."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("deal").agg(F.sum("change").cast("bigint").alias("delta"))
-        write_batch_partition(deltas, store, "stream/label_count_deltas", batch_id)
-
-    return _start(newest_insight_changes(grade_stream(messages, baseline)), checkpoint, trigger, foreach=write)
+    """Log the label of each micro-batch's newest insight per ad, from which the live counts follow."""
+    return _run_insight_log(messages, baseline, store, "stream/label_log", [schema.ID, "date", "msg_id", "deal"], checkpoint, trigger)
 
 
 def read_label_counts(store: TableStore) -> DataFrame:
-    spark = store.spark
-    labels = spark.createDataFrame([(label,) for label in schema.LABELS], "deal string")
-    if not store.exists("stream/label_count_deltas"):
+    labels = store.spark.createDataFrame([(label,) for label in schema.LABELS], "deal string")
+    if not store.exists("stream/label_log"):
         return labels.select("deal", F.lit(0).cast("bigint").alias("ads"))
-    totals = store.read("stream/label_count_deltas").groupBy("deal").agg(F.sum("delta").alias("ads"))
-    return labels.join(F.broadcast(totals), "deal", "left").select(
-        "deal", F.coalesce("ads", F.lit(0)).cast("bigint").alias("ads")
-    )
+    newest = newest_insights(store.read("stream/label_log").drop("batch_id"))
+    totals = newest.groupBy("deal").agg(F.count("*").alias("ads"))
+    return labels.join(F.broadcast(totals), "deal", "left").select("deal", F.coalesce("ads", F.lit(0)).cast("bigint").alias("ads"))
 
 
 # ---------------------------------------------------------------------------
 # Running baseline over the newest feed version of each ad
 
-# Newest-version order without the free-text columns: they only break ties between
-# versions equal in every other column, whose contributions to the baseline are equal.
-VERSION_ORDER = ["date", "city", "country", "make", "mileage", "model", "price", "region", "year",
-                 "doors", "fuel", "car_type", "transmission", "color"]
-
-
-def baseline_changes(messages: DataFrame) -> DataFrame:
-    accepted = feed.accepted_versions(feed.typed_messages(messages))
-    return state.newest_changes(accepted, schema.ID, VERSION_ORDER, ["make", "model", "mileage", "price", "year"])
-
 
 def run_running_baseline(messages: DataFrame, store: TableStore, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-group sums and counts over the newest version of each ad; a replaced version is subtracted."""
+    """Log each micro-batch's newest version per ad, from which the running averages follow.
+
+    The free-text columns are left out: they only break ties between versions
+    equal in every other column.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ch = F.col("change")
-        aggs = [F.sum(ch).cast("bigint").alias("ads")]
-        for m in base_ops.METRICS:
-            usable = base_ops.summable(F.nullif(F.col(m), F.lit(0)))
-            aggs.append(F.sum(usable * ch).alias(f"sum_{m}"))
-            aggs.append(F.sum(F.when(usable.isNotNull(), ch).otherwise(0)).cast("bigint").alias(f"n_{m}"))
-        deltas = batch.groupBy(*schema.PEER_KEYS).agg(*aggs)
-        write_batch_partition(deltas, store, "stream/baseline_deltas", batch_id)
+        write_batch_partition(versions.dedup_latest(batch), store, "stream/version_log", batch_id)
 
-    return _start(baseline_changes(messages), checkpoint, trigger, foreach=write)
+    accepted = feed.accepted_versions(feed.typed_messages(messages)).drop("msg_id", *schema.TEXT_COLUMNS)
+    return _start(accepted, checkpoint, trigger, foreach=write)
 
 
 def read_running_baseline(store: TableStore) -> DataFrame:
-    deltas = store.read("stream/baseline_deltas")
-    sums = deltas.groupBy(*schema.PEER_KEYS).agg(
-        F.sum("ads").alias("ads"),
-        *[F.sum(f"sum_{m}").cast(base_ops.SUM_TYPE).alias(f"sum_{m}") for m in base_ops.METRICS],
-        *[F.sum(f"n_{m}").alias(f"n_{m}") for m in base_ops.METRICS],
-    ).where(F.col("ads") > 0)
-    return base_ops.averages_from_sums(sums).select(*schema.PEER_KEYS, "ads", "avg_mileage", "avg_price", "avg_year")
+    newest = versions.dedup_latest(store.read("stream/version_log").drop("batch_id"))
+    return base_ops.peer_baseline(newest).select(*schema.PEER_KEYS, "ads", "avg_mileage", "avg_price", "avg_year")
 
 
 # ---------------------------------------------------------------------------

@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carlot.functions.hashing import stable_salt
 from carlot.sources.tables import TableStore
 
-BUCKET_COL = "id_bucket"
-
 
 def write_batch_partition(df: DataFrame, store: TableStore, table: str, batch_id: int) -> None:
     """Write a micro-batch's rows under its own ``batch_id`` partition, replacing that partition only."""
@@ -18,27 +15,3 @@ def write_batch_partition(df: DataFrame, store: TableStore, table: str, batch_id
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id").parquet(store.path(table))
     )
-
-
-def replace_rows(store: TableStore, table: str, rows: DataFrame, key: str, batch_id: int,
-                 buckets: int = 16) -> None:
-    """Upsert ``rows`` into a bucket-partitioned table: a key's row is replaced by its new row.
-
-    Only the buckets holding updated keys are read and rewritten; replaying the
-    same rows leaves the table unchanged.
-    """
-    new = rows.withColumn(BUCKET_COL, stable_salt(F.col(key), buckets))
-    new = store.stage(new, f"{table.replace('/', '_')}_rows_{batch_id}")
-    touched = sorted(r[0] for r in new.select(BUCKET_COL).distinct().collect())
-    if not touched:
-        return
-    if store.exists(table):
-        current = store.read(table).where(F.col(BUCKET_COL).isin(touched))
-        merged = current.join(new.select(key), key, "left_anti").unionByName(new)
-    else:
-        merged = new
-    staged = store.stage(merged, f"{table.replace('/', '_')}_merged_{batch_id}")
-    (
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL).parquet(store.path(table))
-    )

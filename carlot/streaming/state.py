@@ -81,44 +81,6 @@ def first_per_key(df: DataFrame, keys: list[str], order_col: str, output: T.Stru
     )
 
 
-def newest_changes(df: DataFrame, key: str, order: list[str], carry: list[str]) -> DataFrame:
-    """Track the newest row per key and emit its changes.
-
-    A row is newer when its ``order`` values are greater, compared left to
-    right with nulls smallest. When a key's newest row changes, the operator
-    emits the replaced row with ``change = -1`` (if there was one) and the new
-    row with ``change = +1``; state holds only the ``order`` and ``carry``
-    columns of the current newest row. Downstream sums of ``change`` give
-    counts and totals over the newest rows.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    kept = list(dict.fromkeys(order + carry))
-    state_schema = T.StructType([T.StructField(c, types[c]) for c in kept])
-    output = T.StructType(
-        [T.StructField(key, types[key])] + list(state_schema.fields) + [T.StructField("change", T.IntegerType())]
-    )
-    positions = [kept.index(c) for c in order]
-
-    def track(group_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = tuple(state.get) if state.exists else None
-        best = current
-        for pdf in batches:
-            for row in pdf[kept].itertuples(index=False, name=None):
-                values = tuple(_py(v, types[c]) for v, c in zip(row, kept))
-                if best is None or _order_key([values[i] for i in positions]) > _order_key([best[i] for i in positions]):
-                    best = values
-        if best is None or best == current:
-            return
-        state.update(best)
-        rows = []
-        if current is not None:
-            rows.append((group_key[0], *current, -1))
-        rows.append((group_key[0], *best, 1))
-        yield pd.DataFrame(rows, columns=[f.name for f in output.fields])
-
-    return df.groupBy(key).applyInPandasWithState(track, output, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
 def late_versions(df: DataFrame, key: str = "unique_id", order_col: str = "msg_id",
                   date_col: str = "date") -> DataFrame:
     """Rows whose date is earlier than the latest date already received for their key.

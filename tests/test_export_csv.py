@@ -70,3 +70,25 @@ def test_write_json_keeps_or_drops_nulls(spark, scratch):
     export_csv.write_json(df, f"{scratch}/without", keep_nulls=False)
     assert spark.read.text(f"{scratch}/with").first()[0] == '{"k":"a","v":null}'
     assert spark.read.text(f"{scratch}/without").first()[0] == '{"k":"a"}'
+
+
+def test_long_fields_and_a_trailing_backslash_split_whole(spark):
+    # Made-up fields: one far longer than any real one, one cut off after a backslash.
+    long = "x" * 200_000
+    lines = spark.createDataFrame([(1, f"a,{long},b"), (2, "a,b\\")], "line_id bigint, line string")
+    got = {r["line_id"]: r["f"] for r in lines.select("line_id", export_csv.split_fields(F.col("line")).alias("f")).collect()}
+    assert got == {1: ["a", long, "b"], 2: ["a", "b\\"]}
+
+
+def test_extreme_prices_read_back_without_exponent(spark):
+    values = [1e-40, 1.2345678901234566e-25, 1e300, -1.7976931348623157e308, 5e-324, 1.5e7, 123456789.125, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "p double")
+    text = df.select(export_csv.plain_decimal(F.col("p")).alias("t"))
+    assert not any("E" in r["t"] for r in text.collect())
+    assert [r[0] for r in text.select(export_csv.double_or_null(F.col("t"))).collect()] == values
+
+
+def test_lines_of_another_width_are_reported(spark, scratch):
+    spark.createDataFrame([("a,b",), ("a,b,c",)], "line string").write.text(f"{scratch}/lines")
+    assert [tuple(r) for r in export_csv.read_csv(spark, f"{scratch}/lines", ["x", "y"]).collect()] == [("a", "b")]
+    assert [tuple(r) for r in export_csv.misfit_lines(spark, f"{scratch}/lines", ["x", "y"]).collect()] == [("a,b,c", 3)]

@@ -83,3 +83,15 @@ def test_load_json_ads_from_gzipped_files(spark, scratch):
     assert sorted(r["reason"] for r in refused.collect()) == ["bad_value", "malformed"]
     inferred = feed.read_json_inferred(spark, f"{scratch}/ads_json")
     assert "contentChunk" not in inferred.columns and "uniqueId" in inferred.columns
+
+
+def test_exactly_one_json_object_is_accepted(spark):
+    # Made-up payloads around one valid ad.
+    good = '{"uniqueId":"a"}'
+    cases = {good: "a", f" {good} ": "a", '{"uniqueId":"b","uniqueId":"a"}': "a", f"{good} trailing": None,
+             f"{good}{good}": None, f"{good},{good}": None, f"{good}}}": None, f"[{good}]": None, "": None,
+             '{},"uniqueId":"a"': None, f"{good}]": None}
+    messages = spark.createDataFrame(list(enumerate(cases)), "msg_id bigint, payload string")
+    rows = feed.typed_messages(messages).select("payload", "_unique_id", "reason").collect()
+    assert {r["payload"]: r["_unique_id"] if r["reason"] is None else None for r in rows} == cases
+    assert all(r["reason"] in (None, "malformed") for r in rows)

@@ -106,9 +106,13 @@ def test_salted_join_equals_broadcast_join(ads):
     assert sorted(broadcast.collect(), key=repr) == sorted(salted.collect(), key=repr)
 
 
-def test_absurd_values_do_not_fail_the_baseline(spark):
-    # A made-up price far beyond any decimal sum is left out instead of failing the job.
-    df = spark.createDataFrame([("m", "x", 10, 1e35, 2000), ("m", "x", 20, 5000.0, 2002)],
+def test_absurd_values_count_in_the_baseline(spark):
+    # Prices made up to be far too large and far too small.
+    df = spark.createDataFrame([("m", "x", 10, 1e35, 2000), ("m", "x", 20, 3e35, 2002), ("m", "tiny", 1, 1e-7, 1),
+                                ("m", "tiny", 1, 3e-7, 1)],
                                "make string, model string, mileage int, price double, year int")
-    row = baseline.peer_baseline(df).first()
-    assert row["avg_price"] == 5000.0 and row["avg_mileage"] == 15 and row["avg_year"] == 2001
+    large, tiny = sorted(baseline.peer_baseline(df).collect(), key=lambda r: -r["avg_price"])
+    assert large["avg_price"] == 2e35 and large["avg_mileage"] == 15 and large["avg_year"] == 2001
+    assert abs(tiny["avg_price"] - 2e-7) < 1e-20
+    averages = {(r["model"], r["metric"]): (r["average"], r["rows"]) for r in baseline.metric_average(df).collect()}
+    assert averages["x", "price"] == (2e35, 2)

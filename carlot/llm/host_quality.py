@@ -21,6 +21,8 @@ from carlot.sources.tables import read_table
 WHITESPACE = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
+#: The prior counts as at least this many documents, so a few failures never condemn a host.
+MIN_PRIOR_WEIGHT = 10.0
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def failing_hosts(judged: DataFrame, most: float = 0.5) -> DataFrame:
     mean = ((total["failed"] or 0) + 0.5) / ((total["n"] or 0) + 1)
     chance = mean * (1 - mean)
     spread = hosts.agg(F.avg(F.pow(F.col("failed") / F.col("n") - mean, 2) - chance / F.col("n"))).first()[0]
-    weight = min(1000.0, max(1.0, chance / spread - 1)) if spread and spread > 0 else 1000.0
+    weight = min(1000.0, max(MIN_PRIOR_WEIGHT, chance / spread - 1)) if spread and spread > 0 else 1000.0
     rate = (F.col("failed") + mean * weight) / (F.col("n") + weight)
     return hosts.select("source", rate.alias("rate")).where(F.col("rate") > most)
 

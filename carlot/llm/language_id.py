@@ -79,8 +79,10 @@ class LanguageModel:
     def __init__(self, languages: list[str], counts: np.ndarray):
         """``counts`` has a row of trigram counts per language."""
         self.languages = languages
+        if not languages:
+            return
         self.codes = codewords(len(languages))
-        share = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True) if languages else counts
+        share = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
         sides = [(self.codes == side).astype(float) for side in (1, -1)]
         one, other = ((s / np.maximum(s.sum(axis=0), 1)).T @ share for s in sides)
         self.weights = np.log(one / other).T

@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carlot.llm.storage import durable
 from carlot.sources.tables import read_table
@@ -147,7 +148,7 @@ def _positions(rows: list[tuple[int, int]]) -> pa.RecordBatch:
         "doc_id": pa.array([r[0] for r in rows], pa.int64()), "position": pa.array([r[1] for r in rows], pa.int32())})
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def _bitmap(dropped: pd.Series) -> pd.Series:
     def pack(positions: np.ndarray) -> bytes:
         bits = np.ones((positions.max() // 8 + 1) * 8, np.uint8)
@@ -157,7 +158,7 @@ def _bitmap(dropped: pd.Series) -> pd.Series:
     return dropped.map(pack)
 
 
-@F.pandas_udf("text string, n_dropped long")
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_dropped", T.LongType())]))
 def _kept_text(text: pd.Series, keep: pd.Series) -> pd.DataFrame:
     def apply(text: str | None, keep: bytes | None) -> tuple[str | None, int]:
         if text is None or keep is None:

@@ -36,10 +36,12 @@ def word_features(word: str) -> tuple[int, int]:
     return whole % FEATURES, stem % FEATURES
 
 
-def sentence_features(text: str | None) -> list[list[int]]:
-    """The distinct features of every sentence."""
-    found = (set(_WORD.findall(sentence.lower())) for sentence in _SENTENCE.findall(text or ""))
-    return [sorted({f for word in words for f in word_features(word)}) for words in found]
+def sentence_features(text: str | None) -> tuple[bytes, bytes]:
+    """The distinct features of every sentence with words, one after another, and how many each has (32-bit numbers)."""
+    found = [set(_WORD.findall(sentence.lower())) for sentence in _SENTENCE.findall(text or "")]
+    features = [{f for word in words for f in word_features(word)} for words in found if words]
+    flat = np.fromiter((f for one in features for f in one), np.int32)
+    return flat.tobytes(), np.array([len(one) for one in features], np.int32).tobytes()
 
 
 def _surely(score: float) -> float:
@@ -65,44 +67,51 @@ class ToxicityModel:
     def judge(self, text: str | None) -> tuple[float, list[list[int]]]:
         """The document's score, and the ``[start, end)`` spans of sentences more likely toxic than not.
 
-        A text without a sentence scores like one empty sentence.
+        A text without words scores like one harmless sentence.
         """
         clean, spans, total, weight = _surely(self.bias), [], 0.0, self._weight
         for match in _SENTENCE.finditer(text or ""):
-            value = sum(map(weight, set(_WORD.findall(match[0].lower()))))
+            words = set(_WORD.findall(match[0].lower()))
+            if not words:
+                continue
+            value = sum(map(weight, words))
             total += _surely(self.bias + value) if value else clean
             if self.bias + value >= 0:
                 spans.append(list(match.span()))
         return -math.expm1(-(total or clean)), spans
 
 
-def fit(documents: list[tuple[list[np.ndarray], int]], rounds: int = 150, step: float = 0.5,
+def fit(documents: list[tuple[bytes, bytes, int]], rounds: int = 150, step: float = 0.5,
         sparsity: float = 2e-4) -> ToxicityModel:
     """Fit sentence weights to document labels by proximal gradient steps.
 
-    ``documents`` has the distinct features of each sentence, and the label. The
-    weights start at zero, and those of uninformative words stay there.
+    ``documents`` has the ``sentence_features`` and the label of each. The
+    weights start at zero, and those of uninformative words stay there. Documents
+    are worked through in blocks, so little is held beside their features.
     """
-    sentences, owner, labels = [], [], []
-    for features, label in documents:
-        sentences += features or [np.empty(0, np.int64)]
-        owner += [len(labels)] * max(1, len(features))
-        labels.append(label)
-    if not labels:
+    if not documents:
         return ToxicityModel({}, -10.0)
-    feature = np.concatenate(sentences).astype(np.int64)
-    sentence = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
-    owner, toxic = np.array(owner), np.array(labels) == 1
+    toxic = np.array([label for _, _, label in documents]) == 1
+    blocks = []
+    for start in range(0, len(documents), 500):
+        features, counts, _ = zip(*documents[start:start + 500])
+        sizes = np.frombuffer(b"".join(counts), np.int32)
+        if len(sizes):
+            blocks.append((np.frombuffer(b"".join(features), np.int32), sizes, np.cumsum(sizes) - sizes))
+    owner = np.repeat(np.arange(len(documents)), [len(counts) // 4 for _, counts, _ in documents])
     share = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
     weights, bias = np.zeros(FEATURES), -6.0
     size_w, size_b = np.full(FEATURES, 1e-8), 1e-8
     for _ in range(rounds):
-        scores = bias + np.bincount(sentence, weights[feature], len(sentences))
+        scores = bias + np.concatenate([np.zeros(0), *(np.add.reduceat(weights[f], starts) for f, _, starts in blocks)])
         # The chance that no sentence is toxic is exp(-total).
         total = np.maximum(np.bincount(owner, np.logaddexp(0, scores), len(toxic)), 1e-9)
         slope = share * np.where(toxic, -1 / np.expm1(np.minimum(total, 500)), 1.0)
         by_sentence = slope[owner] / (1 + np.exp(-scores))
-        gradient = np.bincount(feature, by_sentence[sentence], FEATURES)
+        gradient, done = np.zeros(FEATURES), 0
+        for features, sizes, _ in blocks:
+            gradient += np.bincount(features, np.repeat(by_sentence[done:done + len(sizes)], sizes), FEATURES)
+            done += len(sizes)
         size_w += gradient**2
         size_b += by_sentence.sum() ** 2
         rate = step / np.sqrt(size_w)
@@ -113,7 +122,7 @@ def fit(documents: list[tuple[list[np.ndarray], int]], rounds: int = 150, step:
     return ToxicityModel(dict(zip(used.tolist(), weights[used].tolist())), float(bias))
 
 
-def training_documents(documents: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> list[tuple]:
+def training_documents(documents: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> list[tuple[bytes, bytes, int]]:
     """Sentence features and label of at most ``most`` labelled documents.
 
     Only the chosen documents' features reach the driver. Labels other than 0
@@ -123,12 +132,12 @@ def training_documents(documents: DataFrame, labels: DataFrame, most: int = MAX_
         labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most))
 
-    @F.pandas_udf("array<array<int>>")
-    def features(texts: pd.Series) -> pd.Series:
-        return texts.map(sentence_features, na_action=None)
+    @F.pandas_udf("features binary, counts binary")
+    def features(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([sentence_features(t) for t in texts], columns=["features", "counts"])
 
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(features("text").alias("f"), "toxic")
-    return [(list(map(np.array, features)), toxic) for features, toxic in rows.toPandas().itertuples(index=False)]
+    return list(rows.select("f.*", "toxic").toPandas().itertuples(index=False, name=None))
 
 
 def judge_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,7 +1,5 @@
 import random
 
-import numpy as np
-
 from carlot.llm.language_id import codewords, identify_languages, learn_languages
 from carlot.llm.toxicity import fit, judge_toxicity, sentence_features
 from tests.llm.rows import documents, odd_texts
@@ -43,7 +41,7 @@ def test_offending_sentences_are_found_from_document_labels(spark):
         return ". ".join(sentences)
 
     labels = [i % 3 == 0 for i in range(300)]
-    model = fit([([*map(np.array, sentence_features(text(y)))], int(y)) for y in labels])
+    model = fit([(*sentence_features(text(y)), int(y)) for y in labels])
     unseen = [text(i % 2) for i in range(40)]
     rows = {r.doc.doc_id: r for r in judge_toxicity(documents(spark, unseen), model).collect()}
     assert all((rows[i].score >= 0.5) == bool(i % 2) for i in rows)

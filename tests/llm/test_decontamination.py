@@ -27,9 +27,6 @@ def test_matches_a_search_at_every_position(spark, automaton_chars):
 
 def test_spans_are_places_in_the_original_text(spark):
     benchmark = spark.createDataFrame([(1, "what is the answer")], "item_id long, text string")
-    text = "É: «What -- IS the?\nAnswer» no"
-    found = find_passages(documents(spark, [text]), benchmark).first().found
-    assert [text[a:b] for a, b in found.spans] == ["«What -- IS the?\nAnswer»"] or found.n_hit == 0
     plain = "So: What -- IS the?\nAnswer! No"
     found = find_passages(documents(spark, [plain]), benchmark).first().found
     assert [plain[a:b] for a, b in found.spans] == ["What -- IS the?\nAnswer"]

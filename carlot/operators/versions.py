@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carlot import schema
 from carlot.functions.hashing import row_digest
+from carlot.sources.tables import TableStore
 
 
 def version_order_columns(df: DataFrame, key: str = schema.ID) -> list[str]:
@@ -28,54 +29,29 @@ def version_order(df: DataFrame, key: str = schema.ID) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in version_order_columns(df, key)]
 
 
-# An id with more rows than this is ranked by a range-partitioned sort that splits
-# it across tasks; every other id is ranked in one window partition.
-HOT_ID_ROWS = 1_000_000
-# At most this many ids are treated as hot, so their list is small enough to broadcast.
-MAX_HOT_IDS = 10_000
-
-
-def rank_versions(df: DataFrame, key: str = schema.ID, rank_col: str = "version_rank",
-                  hot_id_rows: int = HOT_ID_ROWS, store=None) -> DataFrame:
+def rank_versions(df: DataFrame, store: TableStore, key: str = schema.ID, rank_col: str = "version_rank",
+                  ranges: int | None = None) -> DataFrame:
     """Number each id's versions 1, 2, 3 ... newest first, without gaps.
 
     Rows without an id are left out. Identical rows take consecutive ranks.
-    Ordinary ids are ranked with a window partitioned by id. Ids with more than
-    ``hot_id_rows`` rows (found with a pre-aggregated count; the threshold is
-    raised so that at most ``MAX_HOT_IDS`` qualify) are ranked by a global sort
-    whose range partitions split each hot id across tasks: every task numbers
-    its rows, and a small table of per-task counts gives each task's offset.
-    ``store`` (a ``TableStore``) holds the sorted hot rows between the two
-    passes; without one, hot ids are not looked for.
+    Rows are cut into ranges of the sorted order, so an id with very many
+    versions is spread over tasks. Each range numbers its own rows, and an id
+    that began in earlier ranges goes on from the rows it has there. The long
+    text columns don't take part in the cut, only in the order within a range.
     """
-    rows = df.where(F.col(key).isNotNull())
     order = version_order(df, key)
-    plain = Window.partitionBy(key).orderBy(*order)
-    if store is None:
-        return rows.withColumn(rank_col, F.row_number().over(plain))
-    counts = store.stage(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")), "rank_versions_counts")
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(hot_id_rows, total // MAX_HOT_IDS)
-    hot = counts.where(F.col("_n") > threshold).select(key)
-    if hot.isEmpty():
-        return rows.withColumn(rank_col, F.row_number().over(plain))
-    normal = rows.join(F.broadcast(hot), key, "left_anti").withColumn(rank_col, F.row_number().over(plain))
-    hot_rows = rows.join(F.broadcast(hot), key, "left_semi").withColumn("_tie", F.rand(17))
-    sort = [F.col(key).asc(), *order, F.col("_tie").asc()]
-    parts = max(1, total // max(threshold, 1)) + 1
-    numbered = store.stage(
-        hot_rows.repartitionByRange(int(parts) * 4, *sort).sortWithinPartitions(*sort)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id()),
-        "rank_versions_hot",
-    )
-    firsts = numbered.groupBy(key, "_part").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = firsts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked_hot = numbered.join(F.broadcast(offsets), [key, "_part"]).withColumn(
-        rank_col, (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
-    )
-    return normal.unionByName(ranked_hot.select(*normal.columns))
+    cut = [F.col(key), *[F.col(c).desc_nulls_last() for c in version_order_columns(df, key) if c not in schema.TEXT_COLUMNS]]
+    rows = df.where(F.col(key).isNotNull())
+    spread = rows.repartitionByRange(ranges, *cut) if ranges else rows.repartitionByRange(*cut)
+    placed = store.stage(spread.withColumn("_range", F.spark_partition_id()), "rank_versions")
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(key, "_range").agg(F.count("*").alias("_n"))
+    # Only the first id of a range can have begun before it, so this has at most one row per range.
+    begun = counts.withColumn("_before", F.sum("_n").over(earlier)).where("_before > 0").drop("_n")
+    within = F.row_number().over(Window.partitionBy("_range", key).orderBy(*order))
+    ranked = placed.withColumn(rank_col, within).join(F.broadcast(begun), [key, "_range"], "left")
+    rank = (F.col(rank_col) + F.coalesce("_before", F.lit(0))).cast("int")
+    return ranked.select(*df.columns, rank.alias(rank_col))
 
 
 def dedup_latest(df: DataFrame, key: str = schema.ID) -> DataFrame:

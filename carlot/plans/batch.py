@@ -11,15 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot import schema
-from carlot.functions.hashing import stable_salt
 from carlot.operators import baseline as base_ops
 from carlot.operators import clean, scoring, versions
 from carlot.schema import GradingRules
 from carlot.sources.tables import TableStore, read_ads
 
-# Buckets of the stored deduplicated table; an upsert rewrites only the buckets it touches.
-ID_BUCKETS = 16
-BUCKET_COL = "id_bucket"
 
 LEAN_COLUMNS = [c for c in schema.AD_COLUMNS if c not in schema.TEXT_COLUMNS]
 
@@ -28,10 +24,6 @@ def store_for(spark: SparkSession, source_dir: str, output_root: str | None = No
     return TableStore.for_source(spark, source_dir, output_root)
 
 
-def id_bucket(key: str = schema.ID, buckets: int = ID_BUCKETS):
-    return stable_salt(F.col(key), buckets).alias(BUCKET_COL)
-
-
 def latest_ads(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Cleaned dump reduced to the newest version per id, and the refused rows (lazy).
 
@@ -59,11 +51,6 @@ def grade_latest(latest: DataFrame, rules: GradingRules, store: TableStore, labe
     return with_avgs.select(*schema.PUBLIC_COLUMNS, scoring.deal_column(rules).alias("deal"))
 
 
-def write_latest(store: TableStore, latest: DataFrame, name: str = "ads_latest") -> DataFrame:
-    """Store deduplicated ads partitioned by id bucket (replacing any earlier table)."""
-    return store.write(latest.withColumn(BUCKET_COL, id_bucket()), name, partition_by=[BUCKET_COL])
-
-
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -73,7 +60,7 @@ def dedup_latest_ads(spark: SparkSession, source_dir: str, output_root: str | No
     store = store_for(spark, source_dir, output_root)
     latest, refused = latest_ads(spark, source_dir)
     store.write(refused, "ads_refused")
-    return write_latest(store, latest).drop(BUCKET_COL)
+    return store.write(latest, "ads_latest")
 
 
 def graded_insights(spark: SparkSession, source_dir: str, rules: GradingRules, store: TableStore,

@@ -44,7 +44,7 @@ def project_public(spark: SparkSession, source_dir: str) -> DataFrame:
 def rank_versions(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Every dump row with an id, numbered newest first within its id (hot ids split across tasks)."""
     store = store_for(spark, source_dir, output_root)
-    return versions.rank_versions(read_ads(spark, source_dir), store=store)
+    return versions.rank_versions(read_ads(spark, source_dir), store)
 
 
 def dedup_any(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,16 +60,9 @@ def infer_feed_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.member_kinds(_messages(spark, source_dir))
 
 
-def load_ads_inferred(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Read the payloads as JSON records with a schema inferred from the data, dropping the text keys.
-
-    The payloads are staged as JSON Lines text so Spark's JSON reader infers
-    the schema in a distributed pass, as it would over landed feed files.
-    """
-    store = store_for(spark, source_dir, output_root)
-    path = store.stage_path("feed_payload_text")
-    _messages(spark, source_dir).select("payload").write.mode("overwrite").text(path)
-    return feed.read_json_inferred(spark, path)
+def load_ads_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The payloads as records with columns and types inferred from the data, without the text members."""
+    return feed.read_json_inferred(_messages(spark, source_dir))
 
 
 # ---------------------------------------------------------------------------

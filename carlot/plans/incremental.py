@@ -10,23 +10,25 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carlot import schema
 from carlot.operators import versions
 from carlot.plans.batch import (
-    BUCKET_COL, GRADED_ADS_GUARDED_SQL, LATEST_ADS_SQL, LEAN_COLUMNS, grade_latest, latest_ads, store_for, write_latest,
+    GRADED_ADS_GUARDED_SQL, LATEST_ADS_SQL, LEAN_COLUMNS, grade_latest, latest_ads, store_for,
 )
 from carlot.plans.feed import ACCEPTED_VERSIONS_SQL, _messages
 from carlot.sources import feed
-from carlot.sources.tables import TableStore
+from carlot.sources.tables import TableStore, read_table
+
+
+RECEIVED_DAY = "date_from_unix_date(CAST(floor(unix_micros(received_at) / 86400000000) AS INT))"
 
 
 def _feed_versions(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
     typed = feed.typed_messages(_messages(spark, source_dir))
-    day = F.expr("date_from_unix_date(CAST(floor(unix_micros(received_at) / 86400000000) AS INT))")
-    accepted = feed.accepted_versions(typed, keep=["msg_id", "received_at"]).withColumn("received_day", day)
+    accepted = feed.accepted_versions(typed, keep=["msg_id", "received_at"]).withColumn("received_day", F.expr(RECEIVED_DAY))
     return store.write(accepted, "feed_versions_by_day", partition_by=["received_day"])
 
 
@@ -38,7 +40,7 @@ def upsert_latest_ads(spark: SparkSession, source_dir: str, output_root: str | N
     updates = _feed_versions(spark, source_dir, store)
     # The newest-version rule treats dump and feed alike, so neither needs a pass of its own.
     merged = latest.select(*schema.AD_COLUMNS).unionByName(updates.select(*schema.AD_COLUMNS))
-    return write_latest(store, versions.dedup_latest(merged), "ads_current").drop(BUCKET_COL)
+    return store.write(versions.dedup_latest(merged), "ads_current")
 
 
 def _content(df: DataFrame) -> list:
@@ -60,7 +62,10 @@ def incremental_daily_grading(spark: SparkSession, source_dir: str, output_root:
     latest, _ = latest_ads(spark, source_dir, LEAN_COLUMNS)
     dump = store.stage(latest, "daily_dump")
     updates = _feed_versions(spark, source_dir, store)
-    days = updates.groupBy("received_day").agg(*_content(updates)).orderBy("received_day").collect()
+    # A day whose messages were all refused is graded too.
+    calendar = read_table(spark, source_dir, "ad_messages").select(F.expr(RECEIVED_DAY).alias("received_day")).distinct()
+    contents = updates.groupBy("received_day").agg(*_content(updates))
+    days = calendar.join(contents, "received_day", "left").orderBy("received_day").collect()
     if not days:
         return grade_latest(dump, schema.GUARDED, store, "daily", stored=True)
     seen = hashlib.sha256(repr(dump.agg(*_content(dump)).first()).encode())
@@ -77,6 +82,28 @@ def incremental_daily_grading(spark: SparkSession, source_dir: str, output_root:
     return store.read("daily/insights").where(F.col("received_day") == F.lit(days[-1][0])).drop("received_day")
 
 
+def label_spells(history: DataFrame) -> DataFrame:
+    """Per ad and unbroken series of runs with one label: the label, its first and last run, and how many.
+
+    ``history`` has ``unique_id``, ``deal`` and ``received_day`` of every ad in every run since its first.
+    """
+    by_run = Window.partitionBy(schema.ID).orderBy("received_day")
+    changed = ~F.col("deal").eqNullSafe(F.lag("deal").over(by_run))
+    spells = history.withColumn("changed", changed.cast("int")).withColumn("spell", F.sum("changed").over(by_run))
+    return spells.groupBy(schema.ID, "spell").agg(
+        F.first("deal").alias("deal"), F.min("received_day").alias("first_run"), F.max("received_day").alias("last_run"),
+        F.count("*").alias("runs")).drop("spell")
+
+
+def grade_history(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """How long each ad kept its labels over the daily gradings, which are brought up to date first."""
+    incremental_daily_grading(spark, source_dir, output_root)
+    store = store_for(spark, source_dir, output_root)
+    if not store.exists("daily/insights"):
+        return spark.createDataFrame([], "unique_id string, deal string, first_run date, last_run date, runs long")
+    return label_spells(store.read("daily/insights").select(schema.ID, "deal", "received_day"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views ``car_ads`` and ``ad_messages``).
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from carlot import schema
 from carlot.operators import clean, sampling, versions
 from carlot.plans.batch import (
-    BUCKET_COL, CLEANED_ADS_SQL, ID_BUCKETS, LATEST_ADS_SQL, GRADED_ADS_GUARDED_SQL, LEAN_COLUMNS, graded_insights,
-    grade_latest, latest_ads, store_for, write_latest,
+    CLEANED_ADS_SQL, LATEST_ADS_SQL, GRADED_ADS_GUARDED_SQL, LEAN_COLUMNS, graded_insights, grade_latest, latest_ads, store_for,
 )
 from carlot.plans.exports import write_csv_export
-from carlot.sources.tables import TableStore, read_ads
+from carlot.sources.tables import TableStore, read_ads, stored_bytes
+
+# Compressed size of the dump per bucket of the clustered table.
+BUCKET_BYTES = 256 << 20
 
 
 def _table_name(store: TableStore, name: str) -> str:
@@ -45,14 +47,18 @@ def table_append(spark: SparkSession, source_dir: str, output_root: str | None =
 
 
 def write_clustered_ads(spark: SparkSession, source_dir: str, output_root: str | None = None,
-                        buckets: int = ID_BUCKETS) -> DataFrame:
+                        buckets: int | None = None) -> DataFrame:
     """Store the deduplicated ads bucketed by id and sorted by id and date, with statistics.
 
     Later joins and windows on ``unique_id`` against this table need no shuffle.
-    Rewriting replaces the table.
+    Rewriting replaces the table. Without ``buckets``, their number follows from
+    the size of the dump.
     """
     store = store_for(spark, source_dir, output_root)
     latest, _ = latest_ads(spark, source_dir)
+    if buckets is None:
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(most, 1 + stored_bytes(spark, f"{source_dir}/car_ads.parquet") // BUCKET_BYTES)
     name = _table_name(store, "ads_clustered")
     (
         latest.repartition(buckets, schema.ID)
@@ -99,7 +105,7 @@ def nightly_grading_run(spark: SparkSession, source_dir: str, output_root: str |
     cleaned, refused = clean.clean_ads(read_ads(spark, source_dir))
     store.write(refused, "nightly/ads_refused")
     raw = store.write(cleaned, "nightly/ads_raw_clean")
-    latest = write_latest(store, versions.dedup_latest(raw), "nightly/ads_latest").drop(BUCKET_COL)
+    latest = store.write(versions.dedup_latest(raw), "nightly/ads_latest")
     audit = store.write(versions.duplicate_audit(raw.select(schema.ID), latest.select(schema.ID)),
                         "nightly/duplicate_audit")
     counts = {r["stage"]: r for r in audit.collect()}

@@ -151,7 +151,24 @@ def load_json_ads(spark, path: str) -> tuple[DataFrame, DataFrame]:
     return ads, refused
 
 
-def read_json_inferred(spark, path: str, drop: list[str] | None = None) -> DataFrame:
-    """JSON records with a schema Spark infers from the data, without the free-text keys."""
+def read_json_inferred(messages: DataFrame, payload: str = "payload", drop: list[str] | None = None) -> DataFrame:
+    """The payloads as records with one column per member found, typed to fit all its values.
+
+    The free-text members are left out. Nested members are given as JSON text.
+    Names that differ only in case get a number, as in ``Make`` and ``make_2``.
+    A payload that is no JSON object gives nulls and is kept in ``_corrupt_record``.
+    """
     drop = drop if drop is not None else [schema.FEED_KEYS[c] for c in schema.TEXT_COLUMNS]
-    return spark.read.json(path).drop(*drop)
+    parsed = messages.select(payload, F.try_variant_get(jf.parse(F.col(payload)), "$", "map<string,variant>").alias("_members"))
+    columns, taken = [], {"_corrupt_record"}
+    for field, data_type, _ in sorted(member_kinds(messages, payload).collect()):
+        if field in drop:
+            continue
+        name, number = field, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{field}_{number}"
+        taken.add(name.lower())
+        kind = "string" if data_type in ("struct", "array") else data_type
+        columns.append(F.try_variant_get(F.col("_members")[field], "$", kind).alias(name))
+    return parsed.select(*columns, F.when(F.col("_members").isNull(), F.col(payload)).alias("_corrupt_record"))

@@ -30,6 +30,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files in a folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(target).getLength()
+
+
 def read_ads(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The ads dump with the declared column types, optionally pruned to ``columns``."""
     df = read_table(spark, source_dir, "car_ads")

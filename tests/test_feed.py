@@ -81,10 +81,19 @@ def test_load_json_ads_from_gzipped_files(spark, scratch):
     assert ads.count() == 1 and row["unique_id"] == "x1" and row["content_chunk"] == "texto"
     assert row["date"] == datetime.date(2014, 10, 17)
     assert sorted(r["reason"] for r in refused.collect()) == ["bad_value", "malformed"]
-    inferred = feed.read_json_inferred(spark, f"{scratch}/ads_json")
+    inferred = feed.read_json_inferred(feed.read_json_lines(spark, f"{scratch}/ads_json"))
     assert "contentChunk" not in inferred.columns and "uniqueId" in inferred.columns
 
 
+def test_inferred_load_keeps_names_that_differ_in_case(spark):
+    # Made-up payloads, one of them no object.
+    lines = ['{"make":"Seat","Make":1,"extra":{"a":[1]}}', '{"make":"Opel","contentChunk":"t"}', "[1]"]
+    got = feed.read_json_inferred(spark.createDataFrame([(p,) for p in lines], "payload string"))
+    assert got.columns == ["Make", "extra", "make_2", "_corrupt_record"]
+    assert sorted(map(tuple, got.collect()), key=repr) == [
+        (1, '{"a":[1]}', "Seat", None), (None, None, "Opel", None), (None, None, None, "[1]")]
+
+
 def test_exactly_one_json_object_is_accepted(spark):
     # Made-up payloads around one valid ad.
     good = '{"uniqueId":"a"}'

@@ -1,5 +1,9 @@
 """Folding a growing feed into the ads; the feed is cut from stored messages for the test."""
 
+import datetime
+
+from pyspark.sql import functions as F
+
 from carlot import schema
 from carlot.plans import incremental
 from tests.compare import spark_rows
@@ -29,3 +33,35 @@ def test_an_empty_feed_leaves_the_dump(spark, data_dir, scratch):
     _copy(spark, source, target, spark.read.parquet(f"{source}/ad_messages.parquet").limit(0))
     latest = incremental.upsert_latest_ads(spark, target, f"{scratch}/out")
     assert latest.count() == incremental.incremental_daily_grading(spark, target, f"{scratch}/out").count() > 0
+
+
+def test_spells_end_when_the_label_changes_and_may_come_back(spark):
+    runs = {"a": "GGBG", "b": "BB"}
+    first = {"a": 1, "b": 3}
+    history = spark.createDataFrame(
+        [(ad, deal, datetime.date(2024, 3, first[ad] + i)) for ad, deals in runs.items() for i, deal in enumerate(deals)],
+        "unique_id string, deal string, received_day date")
+    spells = {(r.unique_id, r.deal, r.first_run.day, r.last_run.day, r.runs) for r in incremental.label_spells(history).collect()}
+    assert spells == {("a", "G", 1, 2, 2), ("a", "B", 3, 3, 1), ("a", "G", 4, 4, 1), ("b", "B", 3, 4, 2)}
+
+
+def test_history_counts_every_day_with_messages_and_ends_with_the_current_labels(spark, data_dir, scratch):
+    source, target = f"{data_dir}/sf0.001", f"{scratch}/in"
+    messages = spark.read.parquet(f"{source}/ad_messages.parquet").where("received_at < '2024-03-03'")
+    # A made-up day on which nothing but an unreadable message arrives.
+    refused = messages.limit(1).withColumn("payload", F.lit("not json")).withColumn(
+        "received_at", F.lit("2024-03-05 10:00:00").cast(messages.schema["received_at"].dataType))
+    days = messages.select(F.to_date("received_at")).distinct().count() + 1
+    _copy(spark, source, target, messages.unionByName(refused))
+    history = incremental.grade_history(spark, target, f"{scratch}/out")
+    graded = incremental.incremental_daily_grading(spark, target, f"{scratch}/out")
+    last = history.where("last_run = date '2024-03-05'")
+    assert sorted(map(tuple, last.select("unique_id", "deal").collect())) == sorted(
+        map(tuple, graded.select("unique_id", "deal").collect()))
+    assert history.groupBy("unique_id").agg(F.sum("runs").alias("runs")).agg(F.max("runs")).first()[0] == days
+
+
+def test_merging_the_same_feed_again_changes_nothing(spark, data_dir, scratch):
+    source = f"{data_dir}/odd"
+    once = sorted(spark_rows(incremental.upsert_latest_ads(spark, source, scratch)), key=repr)
+    assert sorted(spark_rows(incremental.upsert_latest_ads(spark, source, scratch)), key=repr) == once

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from carlot.plans import batch, dump, exports, feed, grading, incremental, tables
+from carlot.plans import batch, deals, dump, exports, feed, grading, incremental, serving, tables
 from tests.compare import diff_rows, duck_connection, duck_rows, spark_rows
 
 JOBS = [
@@ -60,6 +60,10 @@ JOBS = [
     (exports.coerce_export_types, exports.EXPORT_NUMBERS_SQL),
     (exports.export_csv_to_json, exports.EXPORT_RECORDS_SQL),
     (exports.label_transitions, exports.LABEL_TRANSITIONS_SQL),
+    (deals.baseline_outliers, deals.BASELINE_OUTLIERS_SQL),
+    (deals.top_deals_by_region, deals.TOP_DEALS_SQL),
+    (deals.label_outcomes, deals.LABEL_OUTCOMES_SQL),
+    (serving.sync_serving_store, serving.SERVING_CHANGES_SQL),
 ]
 
 
@@ -94,11 +98,22 @@ def test_export_csv_reads_back_to_the_insights(spark, data_dir):
     assert sorted(back.select(*schema.INSIGHT_COLUMNS).collect(), key=repr) == sorted(insights.collect(), key=repr)
 
 
-def test_table_append_adds_rows_each_run(spark, data_dir):
-    source = os.path.join(data_dir, "sf0.001")
-    once = tables.table_append(spark, source, table="append_check").count()
-    twice = tables.table_append(spark, source, table="append_check").count()
-    assert twice == 2 * once
+def test_table_append_adds_rows_each_run(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "odd")
+    first = tables.table_append(spark, source, scratch)
+    second = tables.table_append(spark, source, scratch)
+    stored = batch.store_for(spark, source, scratch).read("tables/insights_history")
+    assert stored.count() == 2 * first.count() == 2 * second.count() > 0
+    assert stored.select("run_id").distinct().count() == 2
+
+
+def test_second_sync_finds_nothing_to_change(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "odd")
+    changes = serving.sync_serving_store(spark, source, scratch)
+    served = batch.store_for(spark, source, scratch).read("serving/ads")
+    insights = batch.grade_ads_guarded(spark, source, scratch)
+    assert changes.count() > 0 and serving.changed_ads(served, insights).count() == 0
+    assert sorted(served.select(*insights.columns).collect(), key=repr) == sorted(insights.collect(), key=repr)
 
 
 def test_sample_rows_random_is_a_bernoulli_sample(spark, data_dir):

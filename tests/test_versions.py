@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from carlot import schema
 from carlot.operators import versions
+from carlot.plans.dump import RANKED_VERSIONS_SQL
+from carlot.sources.tables import TableStore, read_ads
+from tests.compare import diff_rows, duck_connection, duck_rows, spark_rows
 
 D = datetime.date
 
@@ -41,8 +44,6 @@ def test_newest_version_rule(spark):
 
 
 def test_dedup_is_idempotent_and_ignores_partitioning(spark, data_dir):
-    from carlot.sources.tables import read_ads
-
     raw = read_ads(spark, f"{data_dir}/odd")
     one = versions.dedup_latest(raw.repartition(1))
     many = versions.dedup_latest(raw.repartition(7, "city"))
@@ -51,7 +52,7 @@ def test_dedup_is_idempotent_and_ignores_partitioning(spark, data_dir):
     assert a == b == c
 
 
-def test_rank_versions_numbers_newest_first_without_gaps(spark):
+def test_rank_versions_numbers_newest_first_without_gaps(spark, scratch):
     df = ads(spark, [
         {"unique_id": "a", "date": D(2024, 1, 3)},
         {"unique_id": "a", "date": None},
@@ -59,7 +60,7 @@ def test_rank_versions_numbers_newest_first_without_gaps(spark):
         {"unique_id": "a", "date": D(2024, 1, 1)},
         {"unique_id": "b", "date": D(2024, 1, 1)},
     ])
-    ranked = versions.rank_versions(df).orderBy("unique_id", "version_rank").collect()
+    ranked = versions.rank_versions(df, TableStore(spark, scratch)).orderBy("unique_id", "version_rank").collect()
     assert [(r["unique_id"], r["date"], r["version_rank"]) for r in ranked] == [
         ("a", D(2024, 1, 3), 1), ("a", D(2024, 1, 1), 2), ("a", D(2024, 1, 1), 3), ("a", None, 4),
         ("b", D(2024, 1, 1), 1),
@@ -81,37 +82,28 @@ def test_tie_audit_counts(spark):
 
 
 def test_approx_distinct_is_within_two_percent(spark, data_dir):
-    from carlot.sources.tables import read_ads
-
     raw = read_ads(spark, f"{data_dir}/sf0.1", [schema.ID])
     exact = raw.where(F.col(schema.ID).isNotNull()).select(schema.ID).distinct().count()
     est = versions.approx_distinct_ids(raw).first()["distinct_ids_estimate"]
     assert abs(est - exact) <= 0.02 * exact
 
 
-def test_hot_ids_are_ranked_like_the_window(spark, scratch):
-    from carlot.sources.tables import TableStore
-
+def test_an_id_spread_over_ranges_is_ranked_without_gaps(spark, scratch):
     rows = [{"unique_id": "hot", "date": D(2024, 1, 1 + i % 28), "city": f"c{i % 5}", "mileage": i % 3}
             for i in range(400)]
     rows += [{"unique_id": f"id{i}", "date": D(2024, 2, 1 + i % 3)} for i in range(30)]
     rows += [{"unique_id": "hot", "date": None}] * 3
-    df = ads(spark, rows)
-    store = TableStore(spark, scratch, "rank")
-    plain = versions.rank_versions(df)
-    split = versions.rank_versions(df, hot_id_rows=50, store=store)
-    cols = [c for c in plain.columns]
-    assert sorted(split.select(*cols).collect(), key=repr) == sorted(plain.collect(), key=repr)
-
+    ranked = versions.rank_versions(ads(spark, rows), TableStore(spark, scratch), ranges=8)
+    hot = ranked.where("unique_id = 'hot'").orderBy("version_rank").collect()
+    assert [r["version_rank"] for r in hot] == list(range(1, 404))
+    in_order = [(r["date"] or D(1, 1, 1), r["city"] or "", r["mileage"] or 0) for r in hot]
+    assert in_order == sorted(in_order, reverse=True)
+    assert {r["version_rank"] for r in ranked.where("unique_id <> 'hot'").collect()} == {1}
 
-def test_hot_path_ranks_dirty_data_like_sql(spark, data_dir, scratch):
-    from carlot.plans.dump import RANKED_VERSIONS_SQL
-    from carlot.sources.tables import TableStore, read_ads
-    from tests.compare import diff_rows, duck_connection, duck_rows, spark_rows
 
+def test_ranks_of_dirty_data_match_sql(spark, data_dir, scratch):
     source = f"{data_dir}/odd"
-    store = TableStore(spark, scratch, "rank-odd")
-    ranked = versions.rank_versions(read_ads(spark, source), hot_id_rows=2, store=store)
+    ranked = versions.rank_versions(read_ads(spark, source), TableStore(spark, scratch), ranges=8)
     cols = ranked.columns
     extra, missing = diff_rows(spark_rows(ranked, cols), duck_rows(duck_connection(source), RANKED_VERSIONS_SQL, cols))
     assert not extra and not missing

@@ -95,6 +95,14 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
+    def folders(self, name: str) -> list[str]:
+        """Names of the folders in folder ``name``; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(path)
+        return [f.getPath().getName() for f in found if f.isDirectory()]
+
     def work_path(self, kind: str, label: str) -> str:
         """A folder under the session's checkpoint folder that belongs to this store."""
         return f"{checkpoint_root(self.spark)}/carlot/{self.work_key}/{kind}/{label}"

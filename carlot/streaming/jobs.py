@@ -19,7 +19,7 @@ from carlot.operators import scoring, versions
 from carlot.sources import feed
 from carlot.sources.tables import TableStore
 from carlot.streaming import state
-from carlot.streaming.sinks import write_batch_partition
+from carlot.streaming.sinks import log_newest, read_log, write_batch_partition
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -186,7 +186,7 @@ def newest_insights(graded: DataFrame) -> DataFrame:
 def _run_insight_log(messages: DataFrame, baseline: DataFrame, store: TableStore, table: str, columns: list[str],
                      checkpoint: str, trigger: dict | None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(newest_insights(batch.select(*columns)), store, table, batch_id)
+        log_newest(batch.select(*columns), store, table, batch_id, newest_insights)
 
     return _start(grade_stream(messages, baseline), checkpoint, trigger, foreach=write)
 
@@ -198,7 +198,7 @@ def run_latest_insights(messages: DataFrame, baseline: DataFrame, store: TableSt
 
 
 def read_latest_insights(store: TableStore) -> DataFrame:
-    return newest_insights(store.read("stream/insight_log").select(*GRADED_COLUMNS))
+    return newest_insights(read_log(store, "stream/insight_log").select(*GRADED_COLUMNS))
 
 
 def run_label_counts(messages: DataFrame, baseline: DataFrame, store: TableStore, checkpoint: str,
@@ -211,7 +211,7 @@ def read_label_counts(store: TableStore) -> DataFrame:
     labels = store.spark.createDataFrame([(label,) for label in schema.LABELS], "deal string")
     if not store.exists("stream/label_log"):
         return labels.select("deal", F.lit(0).cast("bigint").alias("ads"))
-    newest = newest_insights(store.read("stream/label_log").drop("batch_id"))
+    newest = newest_insights(read_log(store, "stream/label_log"))
     totals = newest.groupBy("deal").agg(F.count("*").alias("ads"))
     return labels.join(F.broadcast(totals), "deal", "left").select("deal", F.coalesce("ads", F.lit(0)).cast("bigint").alias("ads"))
 
@@ -229,14 +229,14 @@ def run_running_baseline(messages: DataFrame, store: TableStore, checkpoint: str
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(versions.dedup_latest(batch), store, "stream/version_log", batch_id)
+        log_newest(batch, store, "stream/version_log", batch_id, versions.dedup_latest)
 
     accepted = feed.accepted_versions(feed.typed_messages(messages)).drop("msg_id", *schema.TEXT_COLUMNS)
     return _start(accepted, checkpoint, trigger, foreach=write)
 
 
 def read_running_baseline(store: TableStore) -> DataFrame:
-    newest = versions.dedup_latest(store.read("stream/version_log").drop("batch_id"))
+    newest = versions.dedup_latest(read_log(store, "stream/version_log"))
     return base_ops.peer_baseline(newest).select(*schema.PEER_KEYS, "ads", "avg_mileage", "avg_price", "avg_year")
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carlot.sources.tables import TableStore
 
+#: Micro-batches after which a log is summarized.
+SUMMARIZE_EVERY = 50
+
 
 def write_batch_partition(df: DataFrame, store: TableStore, table: str, batch_id: int) -> None:
     """Write a micro-batch's rows under its own ``batch_id`` partition, replacing that partition only."""
@@ -15,3 +20,31 @@ def write_batch_partition(df: DataFrame, store: TableStore, table: str, batch_id
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id").parquet(store.path(table))
     )
+
+
+def log_newest(df: DataFrame, store: TableStore, table: str, batch_id: int, newest: Callable[[DataFrame], DataFrame],
+               summarize_every: int = SUMMARIZE_EVERY) -> None:
+    """Add a micro-batch to a log of which only the ``newest`` row per key counts.
+
+    From time to time the newest rows of the whole log are written to a folder
+    of their own, so that readers can leave out the batches before. The log
+    itself stays as it is, so a stop at any point loses nothing.
+    """
+    write_batch_partition(newest(df), store, table, batch_id)
+    summary = _summary(table, batch_id)
+    if (batch_id + 1) % summarize_every == 0 and store.exists(table) and not store.exists(f"{summary}/_SUCCESS"):
+        store.write(newest(read_log(store, table)), summary)
+
+
+def read_log(store: TableStore, table: str) -> DataFrame:
+    """The last complete summary of a log, and the batches after it."""
+    log = store.read(table)
+    complete = [int(name) for name in store.folders(f"{table}_summaries") if store.exists(f"{_summary(table, int(name))}/_SUCCESS")]
+    if not complete:
+        return log.drop("batch_id")
+    later = log.where(F.col("batch_id") > max(complete)).drop("batch_id")
+    return store.read(_summary(table, max(complete))).unionByName(later)
+
+
+def _summary(table: str, batch_id: int) -> str:
+    return f"{table}_summaries/{batch_id}"

@@ -18,8 +18,13 @@ from carlot.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, empty and letterless texts."""
-    model = language_id.learn_languages(docs)
+    """Drop documents without a recognisable language: null, empty and letterless texts.
+
+    If no document says what language it is in, every text with a letter stays.
+    """
+    model = language_id.learn_languages(docs.where(F.col("lang") != language_id.UNKNOWN))
+    if not model.languages:
+        return docs.where(F.udf(language_id.has_letter, "boolean", useArrow=True)("text"))
     found = language_id.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
 

@@ -51,6 +51,13 @@ def test_every_stage_takes_odd_documents(spark, source_dir, texts):
         kept.count()
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_of_unnamed_languages_stay(spark, source_dir, lang):
+    docs = documents(spark, ["Some text", None, "", "12 $", "é"]).withColumn("lang", F.lit(lang).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, source_dir)
+    assert {r.doc_id for r in kept.collect()} == {0, 4}
+
+
 def test_run_keeps_one_clean_copy(spark, source_dir):
     text = "A sentence that nobody else has written down before today"
     quoted = "One two three four five six seven eight nine ten"

@@ -64,14 +64,14 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row."""
+def fingerprints(documents: DataFrame, shingle_words: int, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``bits`` (the fingerprint as a signed long) and the ``carried`` columns of every row."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), simhash("text").alias("bits"))
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), simhash("text").alias("bits"), *carried)
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -280,21 +280,22 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, segment_size: int
     return found.where("codes is null").unionByName(across).select("a", "b")
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """``doc_id``, ``bits`` and ``component_id`` (smallest id reachable over links) of every row.
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4,
+                          carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``bits``, ``component_id`` (smallest id reachable over links) and the ``carried`` columns of every row.
 
     Empty and null texts have fingerprint 0 and are linked like any other. Equal
     fingerprints are reduced to their smallest id before the search. Rows without
     an id never name a group; they take the group of their fingerprint, null if
     no other row has it. Repeated rows stay repeated.
     """
-    rows = durable(fingerprints(documents, shingle_words))
+    rows = durable(fingerprints(documents, shingle_words, carried))
     distinct = durable(rows.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("node_id")))
     groups = connected_components(fingerprint_links(distinct, max_distance))
     named = (
         distinct.join(groups.withColumnRenamed("node", "node_id"), "node_id", "left")
         .select("bits", F.coalesce("component", "node_id").alias("component_id")))
-    return rows.join(named, "bits", "left").select("doc_id", "bits", "component_id")
+    return rows.join(named, "bits", "left").select("doc_id", "bits", "component_id", *carried)
 
 
 def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,11 +37,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id; documents without an id stay."""
-    groups = simhash_dedup.near_duplicate_groups(docs, shingle_words=4, max_distance=4)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(copies, F.col("doc.doc_id") == F.col("copy_id"), "left_anti").select("doc.*")
+    """Of near-duplicate documents, keep one row: that with the smallest id, or any if none has an id.
+
+    Ids may repeat or be missing, so rows are told apart by id and text together;
+    rows equal in both are reduced to one at the end.
+    """
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("key")
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", key)
+    groups = simhash_dedup.near_duplicate_groups(numbered, shingle_words=4, max_distance=4, carried=("key",))
+    chosen = groups.groupBy("component_id").agg(F.min("key").alias("key"))
+    rows = docs.select(key, F.struct("*").alias("doc"))
+    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -58,6 +58,13 @@ def test_texts_of_unnamed_languages_stay(spark, source_dir, lang):
     assert {r.doc_id for r in kept.collect()} == {0, 4}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, source_dir):
+    text, other, third = "one text that is written down again", "quite another thing to read here", "copies nobody has numbered so far"
+    docs = documents(spark, [(1, text), (1, text), (2, text), (None, text), (2, other), (None, third), (None, third)])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, source_dir).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(third, None), (text, 1), (other, 2)]
+
+
 def test_run_keeps_one_clean_copy(spark, source_dir):
     text = "A sentence that nobody else has written down before today"
     quoted = "One two three four five six seven eight nine ten"

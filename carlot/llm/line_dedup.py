@@ -33,21 +33,22 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def shared_line_bitmaps(documents: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
-    """``doc_id`` and ``keep`` for every document that loses lines.
+    """``doc_id``, ``digest`` of the text and ``keep`` for every document that loses lines.
 
     ``keep`` is a zlib-compressed bitmap, one bit per line from the first, set
     where the line stays; lines past its end stay. Null and empty texts have no
     line to drop. Rows without an id are left whole. Rows that share an id count
-    as one document.
+    as one document, but each text among them has its own bitmap.
     """
     key = F.translate(F.btrim("line", F.lit(WHITESPACE)), UPPER, LOWER)
     hashes = (
         documents.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-        .select("doc_id", "position", key.alias("key"))
+        .select("doc_id", "text", F.xxhash64("text").alias("digest"))
+        .select("doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .select("doc_id", "digest", "position", key.alias("key"))
         .where(F.char_length("key") >= min_chars)
         # Two independent 64-bit hashes: no clash to expect among trillions of lines.
-        .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "position")
+        .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "digest", "position")
     )
     order = [F.col("h1"), F.col("h2"), F.col("doc_id").desc()]
     slices = durable(
@@ -61,14 +62,14 @@ def shared_line_bitmaps(documents: DataFrame, min_chars: int = 20, min_documents
         return _dropped_lines(batches, borders, min_documents)
 
     return (
-        slices.mapInArrow(drops, "doc_id long, position int")
-        .groupBy("doc_id").agg(F.collect_set("position").alias("dropped"))
-        .select("doc_id", _bitmap("dropped").alias("keep"))
+        slices.mapInArrow(drops, "doc_id long, digest long, position int")
+        .groupBy("doc_id", "digest").agg(F.collect_set("position").alias("dropped"))
+        .select("doc_id", "digest", _bitmap("dropped").alias("keep"))
     )
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """(h1, h2, doc_id, position, slice) of every row, one batch in memory at a time."""
+    """(h1, h2, doc_id, digest, position, slice) of every row, one batch in memory at a time."""
     return chain.from_iterable(zip(*(c.to_pylist() for c in b.columns)) for b in batches)
 
 
@@ -81,7 +82,7 @@ def _slice_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = 0
     for key, lines in groupby(_rows(batches), _KEY):
         head = next(lines)
-        number = head[4]
+        number = head[5]
         count = sum(1 for _ in groupby(chain([head], lines), _DOCUMENT))
         last = (list(key), count)
         first = first or last
@@ -121,17 +122,17 @@ def _dropped_lines(batches: Iterator[pa.RecordBatch], borders: dict[int, tuple],
     The next ones wait until the key has been seen in ``min_documents``
     documents, so at most that many are held.
     """
-    out: list[tuple[int, int]] = []
+    out: list[tuple[int, int, int]] = []
     is_first = True
     for key, lines in groupby(_rows(batches), _KEY):
         head = next(lines)
-        before, last_key, after = borders[head[4]]
+        before, last_key, after = borders[head[5]]
         seen, is_first = before if is_first else 0, False
-        waiting: list[tuple[int, int]] = []
-        for doc_id, run in groupby(chain([head], lines), _DOCUMENT):
+        waiting: list[tuple[int, int, int]] = []
+        for _, run in groupby(chain([head], lines), _DOCUMENT):
             seen += 1
             if seen > 1:
-                waiting.extend((doc_id, line[3]) for line in run)
+                waiting.extend(line[2:5] for line in run)
             if seen >= min_documents:
                 out += waiting
                 waiting = []
@@ -143,9 +144,10 @@ def _dropped_lines(batches: Iterator[pa.RecordBatch], borders: dict[int, tuple],
     yield _positions(out)
 
 
-def _positions(rows: list[tuple[int, int]]) -> pa.RecordBatch:
+def _positions(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
-        "doc_id": pa.array([r[0] for r in rows], pa.int64()), "position": pa.array([r[1] for r in rows], pa.int32())})
+        "doc_id": pa.array([r[0] for r in rows], pa.int64()), "digest": pa.array([r[1] for r in rows], pa.int64()),
+        "position": pa.array([r[2] for r in rows], pa.int32())})
 
 
 @F.pandas_udf(T.BinaryType())
@@ -177,8 +179,9 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     Only changed texts pass through Python.
     """
     rows = documents.select(F.struct("*").alias("doc"))
-    maps = bitmaps.select(F.col("doc_id").alias("changed_id"), "keep")
-    joined = rows.join(maps, F.col("doc.doc_id") == F.col("changed_id"), "left")
+    maps = bitmaps.select(F.col("doc_id").alias("changed_id"), "digest", "keep")
+    same_text = (F.col("doc.doc_id") == F.col("changed_id")) & (F.xxhash64("doc.text") == F.col("digest"))
+    joined = rows.join(maps, same_text, "left")
     changed = joined.withColumn("cut", _kept_text(F.when(F.col("keep").isNotNull(), F.col("doc.text")), "keep"))
     return changed.select(
         "doc", F.when(F.col("keep").isNotNull(), F.col("cut.text")).otherwise(F.col("doc.text")).alias("kept"),

@@ -36,3 +36,9 @@ def test_odd_texts(spark):
     assert digest[0] == digest[1] == digest[5] == hashlib.sha256(b"").hexdigest()
     assert {r.kept for r in rows if r.doc_id == 8} == {odd_texts()[8]}  # the largest id keeps the line
     assert _kept(spark, []) == []
+
+
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    shared, own = "This line stands in many documents", "This line stands in no other document"
+    rows = _kept(spark, [(1, f"{shared}\nfirst"), (1, f"{own}\n{shared}"), (2, shared), (3, shared)])
+    assert sorted(r.kept for r in rows) == sorted(["first", own, "", shared])

@@ -61,42 +61,47 @@ def template_pairs(spark: SparkSession, templates: tuple[Template, ...]) -> Data
     return spark.createDataFrame(rows, "template int, at int, one string, two string").withColumn("hash", F.xxhash64("one", "two"))
 
 
+def _document(documents: DataFrame) -> Column:
+    """Tells documents apart by id and text together, because ids may repeat or be missing."""
+    return F.struct(documents["doc_id"], F.xxhash64(documents["text"]), F.xxhash64(F.lit(1), documents["text"])).alias("document")
+
+
 def matching_spans(documents: DataFrame, templates: tuple[Template, ...], slack: int = 3) -> DataFrame:
-    """``doc_id``, ``template`` number, first and last word and ``share`` of every accepted span.
+    """``document`` (its id and hashes of its text), ``template`` number, first and last word and ``share`` of every accepted span.
 
     Word positions count from 0. A template that must match whole is accepted on
     a single diagonal; others may continue on diagonals up to ``slack`` words
-    away. Documents that share an id are read as one.
+    away. Rows with equal id and text share their spans.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", _words(F.col("text")).alias("words"))
+    texts = documents.select(_document(documents), _words(F.col("text")).alias("words"))
     # A text that starts with a separator has an empty word in front.
-    texts = texts.select("doc_id", "words", F.when(F.get("words", F.lit(0)) == "", 1).otherwise(0).alias("offset"))
+    texts = texts.select("document", "words", F.when(F.get("words", F.lit(0)) == "", 1).otherwise(0).alias("offset"))
     neighbours = F.transform(F.sequence(F.lit(0), F.size("words") - 2), lambda i: F.struct(
         F.get("words", i).alias("one"), F.get("words", i + 1).alias("two")))
-    pairs = texts.where(F.size("words") > 1).select("doc_id", "offset", F.posexplode(neighbours).alias("place", "pair"))
+    pairs = texts.where(F.size("words") > 1).select("document", "offset", F.posexplode(neighbours).alias("place", "pair"))
     pairs = pairs.withColumn("hash", F.xxhash64("pair.one", "pair.two"))
     # The words themselves are compared too, so equal hashes of different words don't count.
     found = pairs.join(F.broadcast(template_pairs(spark, templates)), "hash").where("pair.one = one AND pair.two = two")
     place = F.col("place") - F.col("offset")
-    diagonals = found.select("doc_id", "template", "at", place.alias("place"), (place - F.col("at")).alias("diagonal")).groupBy(
-        "doc_id", "template", "diagonal").agg(
+    diagonals = found.select("document", "template", "at", place.alias("place"), (place - F.col("at")).alias("diagonal")).groupBy(
+        "document", "template", "diagonal").agg(
         F.count_distinct("at").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
 
     rules = spark.createDataFrame(
         [(i, t.label, t.least, len(t.text.split()) - 1) for i, t in enumerate(templates)],
         "template int, label string, least double, pairs int")
     voted = diagonals.join(F.broadcast(rules), "template")
-    in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    in_order = Window.partitionBy("document", "template").orderBy("diagonal")
     apart = (F.col("least") == 1) | (F.col("diagonal") - F.lag("diagonal", 1, -slack - 1).over(in_order) > slack)
     merged = (
         voted.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
-        .groupBy("doc_id", "template", "label", "least", "pairs", "span")
+        .groupBy("document", "template", "label", "least", "pairs", "span")
         .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last")))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
     fits = F.col("last") - F.col("first") < F.col("pairs") + slack * 2
     return merged.withColumn("share", share).where((share >= F.col("least")) & fits).select(
-        "doc_id", "template", "label", F.col("first").cast("long").alias("first"),
+        "document", "template", "label", F.col("first").cast("long").alias("first"),
         (F.col("last") + 1).cast("long").alias("last"), "share")
 
 
@@ -104,15 +109,16 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     """Every document with the license names and notices in it; null and empty texts have none."""
     spans = matching_spans(documents, NAMES + NOTICES)
     named = F.col("template") < len(NAMES)
-    by_document = spans.groupBy("doc_id").agg(
+    by_document = spans.groupBy("document").agg(
         F.count(F.when(named, 1)).alias("n_base"),
         F.min(F.when(named, F.col("first"))).alias("first_word"),
         F.max(F.when(named, F.col("first"))).alias("last_word"),
         F.collect_set(F.when(named, F.col("label"))).alias("base"), F.collect_set("label").alias("every"),
-        F.max("share").alias("score")).withColumnRenamed("doc_id", "found_id")
-    rows = documents.select("doc_id", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words"))
+        F.max("share").alias("score"))
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words")
+    rows = documents.select("doc_id", _document(documents), n_words)
     labels = [F.coalesce(F.array_join(F.sort_array(c), ","), F.lit("")).alias(n) for c, n in (("base", "base_labels"), ("every", "labels"))]
-    return rows.join(by_document, F.col("doc_id") == F.col("found_id"), "left").select(
+    return rows.join(by_document, "document", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0).cast("long")).alias("n_base"), "first_word", "last_word", *labels,
         F.coalesce("score", F.lit(0.0)).alias("score"))
 

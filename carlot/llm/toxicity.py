@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -54,27 +55,29 @@ class ToxicityModel:
 
     def __init__(self, weights: dict[int, float], bias: float):
         self.weights, self.bias = weights, bias
-        self._known: dict[str, float] = {}
+        self._known: dict[str, tuple[int, ...]] = {}
 
-    def _weight(self, word: str) -> float:
-        value = self._known.get(word)
-        if value is None:
+    def _weighted(self, word: str) -> tuple[int, ...]:
+        """The word's features that have a weight."""
+        found = self._known.get(word)
+        if found is None:
             if len(self._known) > 500_000:
                 self._known.clear()
-            value = self._known[word] = sum(self.weights.get(f, 0.0) for f in word_features(word))
-        return value
+            found = self._known[word] = tuple(f for f in word_features(word) if f in self.weights)
+        return found
 
     def judge(self, text: str | None) -> tuple[float, list[list[int]]]:
         """The document's score, and the ``[start, end)`` spans of sentences more likely toxic than not.
 
-        A text without words scores like one harmless sentence.
+        A feature counts once per sentence, however many words share it. A text
+        without words scores like one harmless sentence.
         """
-        clean, spans, total, weight = _surely(self.bias), [], 0.0, self._weight
+        clean, spans, total = _surely(self.bias), [], 0.0
         for match in _SENTENCE.finditer(text or ""):
             words = set(_WORD.findall(match[0].lower()))
             if not words:
                 continue
-            value = sum(map(weight, words))
+            value = sum(self.weights[f] for f in set(chain.from_iterable(map(self._weighted, words))))
             total += _surely(self.bias + value) if value else clean
             if self.bias + value >= 0:
                 spans.append(list(match.span()))

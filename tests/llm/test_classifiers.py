@@ -1,7 +1,7 @@
 import random
 
 from carlot.llm.language_id import codewords, identify_languages, learn_languages
-from carlot.llm.toxicity import fit, judge_toxicity, sentence_features
+from carlot.llm.toxicity import ToxicityModel, fit, judge_toxicity, sentence_features, word_features
 from tests.llm.rows import documents, odd_texts
 
 WORDS = {"xx": "lorem ipsum dolor sit amet tempor", "yy": "kvack brzd jask wolny krtek zima", "zz": "aloha mahalo kuleana ohana"}
@@ -49,3 +49,8 @@ def test_offending_sentences_are_found_from_document_labels(spark):
     odd = judge_toxicity(documents(spark, odd_texts()), model).collect()
     assert len(odd) == len(odd_texts()) and all(0 <= r.score < 0.5 for r in odd)
     assert 0 <= fit([]).judge("anything")[0] < 0.01
+
+
+def test_a_stem_counts_once_per_sentence():
+    model = ToxicityModel({word_features("grumpf")[1]: 2.0}, -3.0)
+    assert model.judge("grumpf grumpfing grumpfs") == (model.judge("grumpf")[0], [])

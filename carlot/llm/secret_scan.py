@@ -104,11 +104,26 @@ def looks_random(string: Column) -> Column:
     return ~allowed & (greatest_entropy(string) >= limit)
 
 
+def uncovered(match: Column, known: Column) -> Column:
+    """The parts of a match that lie outside all ``known`` matches; some may be empty."""
+    def part(start: Column, end: Column) -> Column:
+        found = match["found"].substr(start - match["start"] + 1, end - start)
+        return F.array(F.struct(start.alias("start"), end.alias("end"), found.alias("found")))
+
+    def cut(state: Column, k: Column) -> Column:
+        return F.struct(F.greatest(state["at"], k["end"]).alias("at"), F.concat(state["out"], part(state["at"], k["start"])).alias("out"))
+
+    nothing = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    overlapping = F.sort_array(F.filter(known, lambda k: (k["start"] < match["end"]) & (match["start"] < k["end"])))
+    return F.aggregate(overlapping, F.struct(match["start"].alias("at"), nothing.alias("out")), cut,
+                       lambda state: F.concat(state["out"], part(state["at"], match["end"])))
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the matches of every kind as arrays ``assign``, ``access``, ``hex`` and ``random``.
 
-    ``random`` leaves out strings that another kind already covers. Null and
-    empty texts have no matches.
+    ``random`` leaves out what another kind already covers and tests the rest of
+    such a string on its own. Null and empty texts have no matches.
     """
     text = F.col("text")
     found = documents.select("doc_id", *[matches(text, p).alias(k) for k, p in PATTERNS.items()],
@@ -118,7 +133,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     nothing = F.array().cast("array<struct<start:int,end:int,found:string>>")
     found = found.select("doc_id", *[F.coalesce(k, nothing).alias(k) for k in (*PATTERNS, "random")])
     known = F.concat(*PATTERNS)
-    new = F.filter("random", lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
+    rest = F.flatten(F.transform("random", lambda m: uncovered(m, known)))
+    new = F.filter(rest, lambda m: m["found"].rlike(CANDIDATE))
     return found.withColumn("random", F.filter(new, lambda m: looks_random(m["found"])))
 
 

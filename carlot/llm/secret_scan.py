@@ -1,8 +1,8 @@
 """Find passwords, keys and tokens in documents.
 
 Known formats are found by pattern. Secrets of unknown format look random, so
-longer strings with a digit are also read through a sliding window: the Shannon
-entropy of its characters, kept up to date as one character enters and one
+longer strings with a digit, or with both upper and lower case, are also read
+through a sliding window: the Shannon entropy of its characters, kept up to date as one character enters and one
 leaves, must exceed the limit of the string's character class. Strings on the
 allow-list are public by nature and are passed over.
 
@@ -27,7 +27,9 @@ PATTERNS = {
 }
 MIN_ASSIGNED_CHARS = 6
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: A digit, or letters of both cases.
+MIXED = "[A-Za-z+/_=-]*+[0-9]|[a-z+/_=-]*+[A-Z][A-Z+/_=-]*+[a-z]|[A-Z+/_=-]*+[a-z][a-z+/_=-]*+[A-Z]"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?={MIXED})[A-Za-z0-9+/_=-]{{20,}}"
 WINDOW = 20
 #: Character classes from narrow to wide, with the entropy in bits that a window must reach.
 CLASSES = (("^[0-9]+$", 3.1), ("^[0-9A-Fa-f-]+$", 3.3), ("", 3.7))

@@ -96,12 +96,14 @@ def _bitmap(hashes: DataFrame) -> Broadcast:
     return hashes.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _mine_shards(texts: DataFrame, support: int, frequent_pairs: Broadcast | None = None) -> DataFrame:
-    """Hashes of the phrases found ``support`` times or more in some shard.
+def _mine_shards(texts: DataFrame, min_count: int, frequent_pairs: Broadcast | None = None) -> DataFrame:
+    """Hashes of the phrases that may occur ``min_count`` times in all, judged by the shards they are frequent in.
 
     Without ``frequent_pairs`` these are word pairs; with it, longer phrases made of such pairs.
-    A shard is every tenth partition of the documents.
+    A shard is every tenth partition of the documents. Where a phrase isn't
+    frequent, it still may occur once less than the local support.
     """
+    support = -(-min_count // SHARDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, hashes, buffer = TaskContext.get().partitionId() % SHARDS, _WordHashes(), []
@@ -127,7 +129,8 @@ def _mine_shards(texts: DataFrame, support: int, frequent_pairs: Broadcast | Non
             yield counted()
 
     local = texts.mapInArrow(count, "shard int, phrase long, n long").groupBy("shard", "phrase").agg(F.sum("n").alias("n"))
-    return local.where(F.col("n") >= support).select("phrase")
+    reported = local.where(F.col("n") >= support).groupBy("phrase").agg(F.sum("n").alias("n"), F.count("*").alias("shards"))
+    return reported.where(F.col("n") + (support - 1) * (SHARDS - F.col("shards")) >= min_count).select("phrase")
 
 
 def _count_exactly(texts: DataFrame, candidates: Broadcast) -> DataFrame:
@@ -167,9 +170,8 @@ def frequent_phrases(documents: DataFrame, min_count: int = 30) -> DataFrame:
     """
     texts = documents.select(
         F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    support = -(-min_count // SHARDS)
-    pairs = durable(_mine_shards(texts, support))
-    longer = _mine_shards(texts, support, _bitmap(pairs))
+    pairs = durable(_mine_shards(texts, min_count))
+    longer = _mine_shards(texts, min_count, _bitmap(pairs))
     counted = _count_exactly(texts, _bitmap(pairs.unionByName(longer)))
     return durable(counted.where((F.col("n") >= min_count) | F.col("phrase").isNull()))
 

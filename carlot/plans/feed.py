@@ -37,7 +37,7 @@ def quarantine_bad_messages(spark: SparkSession, source_dir: str, output_root: s
     """The refused messages with the first reason that applies."""
     store = store_for(spark, source_dir, output_root)
     rejected = feed.rejected_messages(feed.typed_messages(_messages(spark, source_dir)))
-    return store.write(rejected, "feed_quarantine")
+    return store.write(rejected, "feed_refused")
 
 
 def load_rejects_summary(spark: SparkSession, source_dir: str) -> DataFrame:

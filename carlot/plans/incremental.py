@@ -1,13 +1,15 @@
 """Folding feed versions into the deduplicated ads, once or day by day.
 
-Feed versions are stored by the day they arrived and never merged in place:
-the ads as of a day are the newest versions among the dump and all days up to
-it. Nothing stored is rewritten, so a stop loses nothing, and merging the same
-feed again changes nothing.
+What a run has finished is stored under a key that stands for its input: the
+files of the dump, and which messages each day of the feed has. A later run with
+more days starts from the last day whose input is unchanged and reads only the
+messages after it. Every run writes to folders of its own that count once they
+are complete, so runs at the same time, or one that stops half-way, do no harm.
 """
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,68 +20,107 @@ from carlot.operators import versions
 from carlot.plans.batch import (
     GRADED_ADS_GUARDED_SQL, LATEST_ADS_SQL, LEAN_COLUMNS, grade_latest, latest_ads, store_for,
 )
-from carlot.plans.feed import ACCEPTED_VERSIONS_SQL, _messages
+from carlot.plans.feed import ACCEPTED_VERSIONS_SQL
 from carlot.sources import feed
-from carlot.sources.tables import TableStore, read_table
-
+from carlot.sources.tables import TableStore, files_digest, read_table, spread
 
 RECEIVED_DAY = "date_from_unix_date(CAST(floor(unix_micros(received_at) / 86400000000) AS INT))"
 
 
-def _feed_versions(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
-    typed = feed.typed_messages(_messages(spark, source_dir))
-    accepted = feed.accepted_versions(typed, keep=["msg_id", "received_at"]).withColumn("received_day", F.expr(RECEIVED_DAY))
-    return store.write(accepted, "feed_versions_by_day", partition_by=["received_day"])
+def feed_days(spark: SparkSession, source_dir: str) -> tuple[str, list[tuple[datetime.date, str]]]:
+    """A key for the dump, and every UTC day that has messages with a key for the dump and the feed up to it.
+
+    Messages never change once they have an id, so only ids and arrival times are read.
+    """
+    start = files_digest(spark, f"{source_dir.rstrip('/')}/car_ads.parquet")[:32]
+    messages = read_table(spark, source_dir, "ad_messages").select("msg_id", F.expr(RECEIVED_DAY).alias("day"))
+    contents = messages.groupBy("day").agg(F.count("*"), F.sum(F.xxhash64("msg_id").cast("decimal(38,0)")))
+    key, days = start, []
+    for day, rows, digest in sorted(map(tuple, contents.collect())):
+        key = hashlib.sha256(f"{key}:{day}:{rows}:{digest}".encode()).hexdigest()[:32]
+        days.append((day, key))
+    return start, days
+
+
+def _arrived(spark: SparkSession, source_dir: str, first: datetime.date, last: datetime.date) -> DataFrame:
+    """Accepted ad versions of the messages received from ``first`` to the end of ``last``."""
+    moment = "timestamp_seconds({} * 86400L)"
+    days = [(d - datetime.date(1970, 1, 1)).days for d in (first, last)]
+    received = F.col("received_at")
+    messages = read_table(spark, source_dir, "ad_messages").where(
+        (received >= F.expr(moment.format(days[0]))) & (received < F.expr(moment.format(days[1] + 1))))
+    return feed.accepted_versions(feed.typed_messages(spread(messages)), keep=[])
 
 
 def upsert_latest_ads(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store the newest version of every ad across the dump and every accepted feed version."""
+    """The newest version of every ad across the dump and every accepted feed version.
+
+    The deduplicated dump is stored once and never rewritten. Beside it stand the
+    newest feed versions that are new or newer than the dump's; a run adds those
+    of the days after the last one stored.
+    """
     store = store_for(spark, source_dir, output_root)
-    latest, refused = latest_ads(spark, source_dir)
-    store.write(refused, "ads_refused")
-    updates = _feed_versions(spark, source_dir, store)
-    # The newest-version rule treats dump and feed alike, so neither needs a pass of its own.
-    merged = latest.select(*schema.AD_COLUMNS).unionByName(updates.select(*schema.AD_COLUMNS))
-    return store.write(versions.dedup_latest(merged), "ads_current")
+    start, days = feed_days(spark, source_dir)
+    dump = store.write_once(f"ads_current/dump/{start}", lambda: latest_ads(spark, source_dir)[0])
+    if not days:
+        return dump
+    known = [i for i, (_, key) in enumerate(days) if store.finished(f"ads_current/changes/{key}")]
+    changes = spark.read.parquet(store.finished(f"ads_current/changes/{days[known[-1]][1]}")) if known else None
+    if not known or known[-1] + 1 < len(days):
+        following = days[known[-1] + 1 if known else 0][0]
+
+        def merged(before: DataFrame | None = changes) -> DataFrame:
+            arrived = _changes(dump, _arrived(spark, source_dir, following, days[-1][0]))
+            return arrived if before is None else versions.dedup_latest(before.unionByName(arrived))
+
+        changes = store.write_once(f"ads_current/changes/{days[-1][1]}", merged)
+    return dump.join(changes.select(schema.ID), schema.ID, "left_anti").select(*schema.AD_COLUMNS).unionByName(
+        changes.select(*schema.AD_COLUMNS))
+
 
+def _changes(dump: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The newest arrived version of every ad that is new or newer than the dump's."""
+    order = versions.version_order_columns(dump)
+    stored = dump.select(schema.ID, F.struct(*order).alias("_stored"))
+    newest = versions.dedup_latest(arrived).join(stored, schema.ID, "left")
+    return newest.where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))).select(*schema.AD_COLUMNS)
 
-def _content(df: DataFrame) -> list:
-    """Row count and a digest of all rows, whatever their order."""
-    return [F.count("*").alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("digest")]
+
+def _grade_days(spark: SparkSession, source_dir: str, store: TableStore) -> list[str]:
+    """Grade all ads after every day of the feed; returns the names of the days' tables.
+
+    The insights hold every column that decides which version is newest, texts
+    aside, so the next day merges its messages into them. Without any day, the
+    ads of the dump are graded.
+    """
+    start, days = feed_days(spark, source_dir)
+
+    def graded(ads: DataFrame, day: datetime.date | None) -> DataFrame:
+        return grade_latest(ads, schema.GUARDED, store, "daily").withColumn("received_day", F.lit(day).cast("date"))
+
+    if not days:
+        store.write_once(f"daily/{start}", lambda: graded(latest_ads(spark, source_dir, LEAN_COLUMNS)[0], None))
+        return [f"daily/{start}"]
+    insights = None
+    for day, key in days:
+
+        def merged(before: DataFrame | None = insights, day: datetime.date = day) -> DataFrame:
+            ads = latest_ads(spark, source_dir, LEAN_COLUMNS)[0] if before is None else before
+            arrived = _arrived(spark, source_dir, day, day)
+            return graded(versions.dedup_latest(ads.select(*LEAN_COLUMNS).unionByName(arrived.select(*LEAN_COLUMNS))), day)
+
+        insights = store.write_once(f"daily/{key}", merged)
+    return [f"daily/{key}" for _, key in days]
 
 
 def incremental_daily_grading(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Fold the feed into the ads one UTC day at a time, regrading everything after each day.
 
-    A day is recorded after its insights are written, together with a digest of
-    the dump and of the feed up to that day. A rerun grades only days whose
-    input is not recorded: those after a stop, and those from the first one
-    that has grown. Returns the insights after the last day.
+    Days whose insights are stored are not graded again, unless the dump or the
+    feed up to them has changed. Returns the insights after the last day.
     """
     store = store_for(spark, source_dir, output_root)
-    progress = "daily/progress"
-    done = {tuple(r) for r in store.read(progress).collect()} if store.exists(progress) else set()
-    latest, _ = latest_ads(spark, source_dir, LEAN_COLUMNS)
-    dump = store.stage(latest, "daily_dump")
-    updates = _feed_versions(spark, source_dir, store)
-    # A day whose messages were all refused is graded too.
-    calendar = read_table(spark, source_dir, "ad_messages").select(F.expr(RECEIVED_DAY).alias("received_day")).distinct()
-    contents = updates.groupBy("received_day").agg(*_content(updates))
-    days = calendar.join(contents, "received_day", "left").orderBy("received_day").collect()
-    if not days:
-        return grade_latest(dump, schema.GUARDED, store, "daily", stored=True)
-    seen = hashlib.sha256(repr(dump.agg(*_content(dump)).first()).encode())
-    for day, rows, digest in days:
-        seen.update(f"{day}:{rows}:{digest}".encode())
-        if (day, seen.hexdigest()) in done:
-            continue
-        arrived = updates.where(F.col("received_day") <= F.lit(day)).select(*LEAN_COLUMNS)
-        current = versions.dedup_latest(dump.select(*LEAN_COLUMNS).unionByName(arrived))
-        insights = grade_latest(current, schema.GUARDED, store, "daily")
-        store.write(insights.withColumn("received_day", F.lit(day)), "daily/insights",
-                    partition_by=["received_day"], only_partitions=True)
-        store.write(spark.createDataFrame([(day, seen.hexdigest())], "received_day date, input string"), progress, mode="append")
-    return store.read("daily/insights").where(F.col("received_day") == F.lit(days[-1][0])).drop("received_day")
+    return spark.read.parquet(store.finished(_grade_days(spark, source_dir, store)[-1])).drop("received_day")
 
 
 def label_spells(history: DataFrame) -> DataFrame:
@@ -97,11 +138,9 @@ def label_spells(history: DataFrame) -> DataFrame:
 
 def grade_history(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """How long each ad kept its labels over the daily gradings, which are brought up to date first."""
-    incremental_daily_grading(spark, source_dir, output_root)
     store = store_for(spark, source_dir, output_root)
-    if not store.exists("daily/insights"):
-        return spark.createDataFrame([], "unique_id string, deal string, first_run date, last_run date, runs long")
-    return label_spells(store.read("daily/insights").select(schema.ID, "deal", "received_day"))
+    history = spark.read.parquet(*[store.finished(day) for day in _grade_days(spark, source_dir, store)])
+    return label_spells(history.where("received_day IS NOT NULL").select(schema.ID, "deal", "received_day"))
 
 
 # ---------------------------------------------------------------------------

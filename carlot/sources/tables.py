@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,14 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(target).getLength()
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """Changes when a file at ``path``, or in that folder, is added, removed or written anew."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    found = sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files)
+    return hashlib.sha256(repr(found).encode("utf-8")).hexdigest()
+
+
 def read_ads(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The ads dump with the declared column types, optionally pruned to ``columns``."""
     df = read_table(spark, source_dir, "car_ads")
@@ -95,6 +104,21 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
+    def finished(self, name: str) -> str | None:
+        """Where a complete attempt at ``write_once`` of table ``name`` is stored, if there is one."""
+        complete = (a for a in sorted(self.folders(name)) if self.exists(f"{name}/{a}/_SUCCESS"))
+        return next((self.path(f"{name}/{a}") for a in complete), None)
+
+    def write_once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """Table ``name``, made and written only if no complete one is stored.
+
+        Every attempt writes to a folder of its own, so jobs running at the same
+        time never overwrite each other.
+        """
+        if path := self.finished(name):
+            return self.spark.read.parquet(path)
+        return self.write(make(), f"{name}/{uuid.uuid4().hex}")
+
     def folders(self, name: str) -> list[str]:
         """Names of the folders in folder ``name``; none if it does not exist."""
         if not self.exists(name):

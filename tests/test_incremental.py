@@ -1,6 +1,7 @@
 """Folding a growing feed into the ads; the feed is cut from stored messages for the test."""
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -61,6 +62,39 @@ def test_history_counts_every_day_with_messages_and_ends_with_the_current_labels
     assert history.groupBy("unique_id").agg(F.sum("runs").alias("runs")).agg(F.max("runs")).first()[0] == days
 
 
+def test_jobs_at_the_same_time_leave_each_other_alone(spark, data_dir, scratch):
+    source, target = f"{data_dir}/sf0.001", f"{scratch}/in"
+    _copy(spark, source, target, spark.read.parquet(f"{source}/ad_messages.parquet").where("received_at < '2024-03-04'"))
+    jobs = [incremental.incremental_daily_grading, incremental.grade_history, incremental.upsert_latest_ads] * 2
+
+    def rows(job, out):
+        return sorted(spark_rows(job(spark, target, f"{scratch}/{out}")), key=repr)
+
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        together = list(pool.map(lambda job: rows(job, "together"), jobs))
+    assert together == [rows(job, "alone") for job in jobs]
+
+
+def test_a_new_day_reads_only_its_own_messages(spark, data_dir, scratch, monkeypatch):
+    source, target = f"{data_dir}/sf0.001", f"{scratch}/in"
+    everything = spark.read.parquet(f"{source}/ad_messages.parquet")
+    read, arrived = [], incremental._arrived
+    monkeypatch.setattr(incremental, "_arrived", lambda s, d, first, last: read.append((first.day, last.day)) or arrived(s, d, first, last))
+    _copy(spark, source, target, everything.where("received_at < '2024-03-03'"))
+    for job in (incremental.incremental_daily_grading, incremental.upsert_latest_ads):
+        job(spark, target, f"{scratch}/out")
+    assert read == [(1, 1), (2, 2), (1, 2)]
+    read.clear()
+    # Only the feed grows, so the dump's files stay as they are.
+    everything.where("received_at < '2024-03-04'").coalesce(1).write.mode("overwrite").parquet(f"{target}/ad_messages.parquet")
+    spark.catalog.refreshByPath(target)
+    graded = incremental.incremental_daily_grading(spark, target, f"{scratch}/out")
+    latest = incremental.upsert_latest_ads(spark, target, f"{scratch}/out")
+    assert read == [(3, 3), (3, 3)]
+    columns = list(schema.PUBLIC_COLUMNS)
+    assert sorted(spark_rows(graded, columns), key=repr) == sorted(spark_rows(latest, columns), key=repr)
+
+
 def test_merging_the_same_feed_again_changes_nothing(spark, data_dir, scratch):
     source = f"{data_dir}/odd"
     once = sorted(spark_rows(incremental.upsert_latest_ads(spark, source, scratch)), key=repr)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from carlot import schema
 from carlot.operators import clean, sampling
 from carlot.plans.batch import (
-    GRADED_ADS_GUARDED_SQL, GRADED_ADS_PLAIN_SQL, graded_insights, store_for,
+    GRADED_ADS_GUARDED_SQL, GRADED_ADS_PLAIN_SQL, graded_insights, latest_ads, store_for,
 )
 from carlot.sources import export_csv
 from carlot.sources.tables import read_table
@@ -52,6 +52,22 @@ def export_insights_csv(spark: SparkSession, source_dir: str, output_root: str |
     return write_csv_export(insights, store.path("exports/insights_csv"))
 
 
+def backup_ads_csv(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Back up the deduplicated ads, texts included, as gzipped CSV files; returns them restored from the files.
+
+    Each run replaces the backup. Every task writes a file of its own.
+    """
+    path = store_for(spark, source_dir, output_root).path("exports/ads_backup_csv")
+    export_csv.write_csv(latest_ads(spark, source_dir)[0].select(*schema.AD_COLUMNS), path, single_file=False)
+    return restore_ads_csv(spark, path)
+
+
+def restore_ads_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The ads of a backup with their types; an empty field is a null."""
+    fields = export_csv.read_csv(spark, path, schema.AD_COLUMNS)
+    return fields.select(*[F.nullif(F.col(c), F.lit("")).cast(t).alias(c) for c, t in schema.AD_FIELDS])
+
+
 def write_insights_json(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the production insights as JSON Lines with nulls written out; returns them read back."""
     store = store_for(spark, source_dir, output_root)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carlot import schema
+from carlot.sources.csv_records import read_records
 
 # One field: the comma before it (one is put before every line, so the first field starts the
 # same way), then escaped characters or anything but a backslash or comma. Possessive, so that
@@ -161,15 +162,17 @@ def write_csv(df: DataFrame, path: str, dialect: str = "backslash", single_file:
 
 
 def misfit_lines(spark, path: str, names: list[str]) -> DataFrame:
-    """Lines of a backslash-escaped file that ``read_csv`` leaves out: another number of fields than ``names``."""
-    parsed = parse_lines(spark.read.text(path).withColumnRenamed("value", "line"), names, keep=[])
+    """Records of a backslash-escaped file with another number of fields than ``names``."""
+    parsed = parse_lines(read_records(spark, path), names, keep=[])
     return parsed.where(F.col("field_count") != len(names)).select("line", "field_count")
 
 
-def read_csv(spark, path: str, names: list[str], dialect: str = "backslash") -> DataFrame:
+def read_csv(spark, path: str, names: list[str], dialect: str = "backslash", skip_misfits: bool = False) -> DataFrame:
     """Read headerless CSV (plain or gzipped) into named text columns.
 
-    Lines of another width are left out; ``misfit_lines`` returns them.
+    Values may hold line breaks. In the ``backslash`` dialect a record of
+    another width stops the job, unless ``skip_misfits`` leaves such records
+    out; ``misfit_lines`` returns them.
 
     With the ``quoted`` dialect quoted fields may hold commas and line breaks;
     Spark's CSV reader returns both an empty string and a missing value as null
@@ -177,9 +180,11 @@ def read_csv(spark, path: str, names: list[str], dialect: str = "backslash") ->
     an empty string).
     """
     if dialect == "backslash":
-        lines = spark.read.text(path).withColumnRenamed("value", "line")
-        parsed = parse_lines(lines, names, keep=[])
-        return parsed.where(F.col("field_count") == len(names)).select(*names)
+        fits = F.col("field_count") == len(names)
+        if not skip_misfits:
+            wrong = F.concat(F.lit(f"expected {len(names)} fields, found "), "field_count", F.lit(": "), F.left("line", F.lit(200)))
+            fits = F.when(fits, True).otherwise(F.raise_error(wrong).cast("boolean"))
+        return parse_lines(read_records(spark, path), names, keep=[]).where(fits).select(*names)
     if dialect == "quoted":
         schema_ddl = ", ".join(f"`{n}` string" for n in names)
         return (

@@ -2,6 +2,9 @@
 
 import datetime
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from carlot import schema
@@ -90,5 +93,29 @@ def test_extreme_prices_read_back_without_exponent(spark):
 
 def test_lines_of_another_width_are_reported(spark, scratch):
     spark.createDataFrame([("a,b",), ("a,b,c",)], "line string").write.text(f"{scratch}/lines")
-    assert [tuple(r) for r in export_csv.read_csv(spark, f"{scratch}/lines", ["x", "y"]).collect()] == [("a", "b")]
+    fitting = export_csv.read_csv(spark, f"{scratch}/lines", ["x", "y"], skip_misfits=True)
+    assert [tuple(r) for r in fitting.collect()] == [("a", "b")]
+    with pytest.raises(Exception, match="expected 2 fields, found 3: a,b,c"):
+        export_csv.read_csv(spark, f"{scratch}/lines", ["x", "y"]).collect()
     assert [tuple(r) for r in export_csv.misfit_lines(spark, f"{scratch}/lines", ["x", "y"]).collect()] == [("a,b,c", 3)]
+
+
+@pytest.mark.parametrize("compressed", [True, False])
+def test_values_with_line_breaks_come_back_from_files_of_many_parts(spark, scratch, compressed):
+    draw = random.Random(2)
+    pieces = ["a", "\n", "\r", "\r\n", "\\", ",", "'", '"', " ", "\t", "é", "\u2028", "\x85"]
+    rows = [("".join(draw.choices(pieces, k=draw.randrange(9))), str(i), "".join(draw.choices(pieces, k=draw.randrange(9)))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "x string, i string, y string").repartition(2)
+    if compressed:
+        export_csv.write_csv(df, f"{scratch}/csv", single_file=False)
+    else:
+        export_csv.to_lines(df, df.columns).write.text(f"{scratch}/csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    spark.conf.set("spark.sql.files.openCostInBytes", "100")
+    try:
+        back = export_csv.read_csv(spark, f"{scratch}/csv", ["x", "i", "y"])
+        assert compressed or back.rdd.getNumPartitions() > 50
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

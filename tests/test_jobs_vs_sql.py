@@ -54,6 +54,7 @@ JOBS = [
     (feed.quarantine_bad_messages, feed.REJECTED_MESSAGES_SQL),
     (feed.load_rejects_summary, feed.LOAD_OUTCOMES_SQL),
     (feed.infer_feed_schema, feed.FEED_MEMBER_TYPES_SQL),
+    (exports.backup_ads_csv, batch.LATEST_ADS_SQL),
     (exports.write_insights_json, batch.GRADED_ADS_GUARDED_SQL),
     (exports.sample_insights_json, exports.SAMPLED_PLAIN_INSIGHTS_SQL),
     (exports.read_export_csv, exports.EXPORT_FIELDS_SQL),

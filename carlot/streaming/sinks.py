@@ -36,10 +36,19 @@ def log_newest(df: DataFrame, store: TableStore, table: str, batch_id: int, newe
         store.write(newest(read_log(store, table)), summary)
 
 
-def read_log(store: TableStore, table: str) -> DataFrame:
-    """The last complete summary of a log, and the batches after it."""
+def read_log(store: TableStore, table: str, before: int | None = None) -> DataFrame | None:
+    """The last complete summary of a log, and the batches after it; None if nothing is logged yet.
+
+    With ``before``, only micro-batches with a smaller number count, so a batch
+    that is repeated doesn't see what it wrote the first time.
+    """
+    if not store.exists(table):
+        return None
     log = store.read(table)
     complete = [int(name) for name in store.folders(f"{table}_summaries") if store.exists(f"{_summary(table, int(name))}/_SUCCESS")]
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+        complete = [number for number in complete if number < before]
     if not complete:
         return log.drop("batch_id")
     later = log.where(F.col("batch_id") > max(complete)).drop("batch_id")

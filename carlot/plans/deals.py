@@ -12,11 +12,13 @@ from carlot.plans.batch import (
     ATTACHED_BASELINE_SQL, CLEANED_ADS_SQL, DEAL_SQL, GUARDED_POINTS_SQL, LATEST_ADS_SQL, LEAN_COLUMNS,
     PEER_BASELINE_SQL, latest_ads, store_for,
 )
-from carlot.sources.tables import read_ads
+from carlot.sources.tables import TableStore, read_ads
 
 JUNK_PRICE_FACTOR = 30
 JUNK_MILEAGE = 9_999_999
 FIRST_CAR_YEAR = 1900
+#: An ad not seen for so many days has ended.
+ONLINE_DAYS = 30
 
 
 def typical_prices(ads: DataFrame) -> DataFrame:
@@ -72,28 +74,56 @@ def top_deals_by_region(spark: SparkSession, source_dir: str, output_root: str |
         "region", "position", schema.ID, "deal", "make", "model", "year", "mileage", "price", "saving")
 
 
-def label_outcomes(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Per label of an ad's first version: how long such ads stay, and how often their price is cut."""
-    store = store_for(spark, source_dir, output_root)
-    cleaned = store.stage(clean.clean_ads(read_ads(spark, source_dir, LEAN_COLUMNS))[0], "label_outcomes_ads")
-    baseline = store.stage(base_ops.baseline_for(versions.dedup_latest(cleaned), schema.GUARDED), "label_outcomes_baseline")
+def first_deals(spark: SparkSession, source_dir: str, store: TableStore, label: str) -> DataFrame:
+    """Every ad with a dated version: its first version, that version's ``deal``, and the day and price of its last."""
+    cleaned = store.stage(clean.clean_ads(read_ads(spark, source_dir, LEAN_COLUMNS))[0], f"{label}_ads")
+    baseline = store.stage(base_ops.baseline_for(versions.dedup_latest(cleaned), schema.GUARDED), f"{label}_baseline")
     rest = [c for c in versions.version_order_columns(cleaned) if c != schema.VERSION_DATE]
     day = F.unix_date(schema.VERSION_DATE)
     # The greatest negative day is the earliest date; ties go to the newest-version order both times.
     spans = cleaned.where(F.col(schema.VERSION_DATE).isNotNull() & F.col(schema.ID).isNotNull()).groupBy(schema.ID).agg(
         F.max(F.struct((-day).alias("minus_day"), *rest)).alias("first"), F.max(F.struct(day.alias("day"), *rest)).alias("last"))
     firsts = spans.select(
-        schema.ID, "first.*", (F.col("last.day") + F.col("first.minus_day")).alias("days"), F.col("last.price").alias("last_price"))
+        schema.ID, "first.*", (F.col("last.day") + F.col("first.minus_day")).alias("days"), F.col("last.day").alias("last_day"),
+        F.col("last.price").alias("last_price"))
+    return base_ops.attach_baseline(firsts, baseline).withColumn("deal", scoring.deal_column(schema.GUARDED))
+
+
+def label_outcomes(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Per label of an ad's first version: how long such ads stay, and how often their price is cut."""
+    firsts = first_deals(spark, source_dir, store_for(spark, source_dir, output_root), "label_outcomes")
     priced = (F.col("price") > 0) & (F.col("last_price") > 0)
-    outcomes = (
-        base_ops.attach_baseline(firsts, baseline).withColumn("deal", scoring.deal_column(schema.GUARDED))
-        .groupBy("deal").agg(
-            F.count("*").alias("ads"), F.avg("days").alias("avg_days"), F.count_if(priced).alias("priced_ads"),
-            F.avg(F.when(priced, (F.col("last_price") < F.col("price")).cast("int"))).alias("cut_share")))
+    outcomes = firsts.groupBy("deal").agg(
+        F.count("*").alias("ads"), F.avg("days").alias("avg_days"), F.count_if(priced).alias("priced_ads"),
+        F.avg(F.when(priced, (F.col("last_price") < F.col("price")).cast("int"))).alias("cut_share"))
     labels = spark.createDataFrame([(label,) for label in schema.LABELS], "deal string")
     return labels.join(F.broadcast(outcomes), "deal", "left").fillna(0, ["ads", "priced_ads"])
 
 
+def survival(spans: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate per ``deal`` from each ad's ``days`` and whether it ``ended`` after them.
+
+    Ads are counted per day first, so a window sees one row per number of days.
+    """
+    counts = spans.groupBy("deal", "days").agg(F.count("*").alias("ads"), F.count_if("ended").alias("ended"))
+    longer = Window.partitionBy("deal").orderBy(F.desc("days"))
+    at_risk = counts.withColumn("at_risk", F.sum("ads").over(longer)).where("ended > 0")
+    still_listed = F.product(1 - F.col("ended") / F.col("at_risk")).over(Window.partitionBy("deal").orderBy("days"))
+    return at_risk.select("deal", "days", "at_risk", "ended", still_listed.alias("still_listed"))
+
+
+def deal_survival(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """How long ads of each first label stay on the site.
+
+    Ads last seen in the final 30 days may still be online: they count as listed
+    for as long as they were seen, not as gone.
+    """
+    store = store_for(spark, source_dir, output_root)
+    firsts = store.stage(first_deals(spark, source_dir, store, "deal_survival").select("deal", "days", "last_day"), "deal_survival_spans")
+    end = firsts.agg(F.max("last_day")).first()[0] or 0
+    return survival(firsts.select("deal", "days", (F.col("last_day") <= end - ONLINE_DAYS).alias("ended")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over a view named ``car_ads``).
 
@@ -131,18 +161,33 @@ SELECT * FROM (
 
 _TIES = ", ".join(f"{c} DESC NULLS LAST" for c in schema.TIE_BREAK_COLUMNS)
 
-LABEL_OUTCOMES_SQL = f"""
+_FIRST_DEALS_SQL = f"""
 WITH dated AS (
   SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY date, {_TIES}) AS from_first,
     row_number() OVER (PARTITION BY unique_id ORDER BY date DESC, {_TIES}) AS from_last
   FROM ({CLEANED_ADS_SQL}) WHERE unique_id IS NOT NULL AND date IS NOT NULL
 ), spans AS (
-  SELECT f.*, b.avg_mileage, b.avg_price, b.avg_year, l.date - f.date AS days, l.price AS last_price
+  SELECT f.*, b.avg_mileage, b.avg_price, b.avg_year, l.date - f.date AS days, l.price AS last_price, l.date AS last_date
   FROM dated f JOIN dated l ON f.unique_id = l.unique_id AND f.from_first = 1 AND l.from_last = 1
   LEFT JOIN ({PEER_BASELINE_SQL}) b ON f.make = b.make AND f.model = b.model
 ), graded AS (SELECT *, {DEAL_SQL} AS deal FROM (SELECT *, {GUARDED_POINTS_SQL} FROM spans))
+"""
+
+LABEL_OUTCOMES_SQL = f"""
+{_FIRST_DEALS_SQL}
 SELECT l.deal, count(unique_id) AS ads, avg(days) AS avg_days, count(*) FILTER (price > 0 AND last_price > 0) AS priced_ads,
   avg(CASE WHEN last_price < price THEN 1 ELSE 0 END) FILTER (price > 0 AND last_price > 0) AS cut_share
 FROM (VALUES ('Bad'), ('Average'), ('Interesting'), ('Good')) l(deal) LEFT JOIN graded g ON l.deal = g.deal
 GROUP BY l.deal
 """
+
+DEAL_SURVIVAL_SQL = f"""
+{_FIRST_DEALS_SQL}, ended AS (
+  SELECT deal, days, last_date <= (SELECT max(last_date) FROM graded) - 30 AS ended FROM graded
+), steps AS (
+  SELECT deal, days, count(*) AS ended,
+    (SELECT count(*) FROM ended a WHERE a.deal = e.deal AND a.days >= e.days) AS at_risk
+  FROM ended e WHERE ended GROUP BY deal, days
+)
+SELECT deal, days, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY deal ORDER BY days) AS still_listed FROM steps
+"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from carlot.plans import batch, deals, dump, exports, feed, grading, incremental, serving, tables
+from carlot.plans import arrivals, batch, deals, dump, exports, feed, grading, incremental, market, serving, tables
 from tests.compare import diff_rows, duck_connection, duck_rows, spark_rows
 
 JOBS = [
@@ -64,6 +64,9 @@ JOBS = [
     (deals.baseline_outliers, deals.BASELINE_OUTLIERS_SQL),
     (deals.top_deals_by_region, deals.TOP_DEALS_SQL),
     (deals.label_outcomes, deals.LABEL_OUTCOMES_SQL),
+    (deals.deal_survival, deals.DEAL_SURVIVAL_SQL),
+    (market.unbeaten_offers, market.UNBEATEN_OFFERS_SQL),
+    (arrivals.version_on_arrival, arrivals.VERSIONS_ON_ARRIVAL_SQL),
     (serving.sync_serving_store, serving.SERVING_CHANGES_SQL),
 ]
 

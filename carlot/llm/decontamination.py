@@ -37,7 +37,8 @@ def words_of(text: str | None) -> list[bytes]:
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Every distinct ``window`` (words joined by spaces) with the ``items`` holding it.
 
-    Items without words have none. An item without an id is left out.
+    Items without words have none. An item without an id has windows like any
+    other, but is not named.
     """
 
     @F.pandas_udf("array<string>")
@@ -50,8 +51,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         return texts.map(cut, na_action=None)
 
     return (
-        benchmark.where("item_id is not null")
-        .select(F.col("item_id").cast("string").alias("item"), F.explode(windows("text")).alias("window"))
+        benchmark.select(F.col("item_id").cast("string").alias("item"), F.explode(windows("text")).alias("window"))
         .groupBy("window").agg(F.collect_set("item").alias("items")))
 
 
@@ -94,7 +94,10 @@ def _scan_with(patterns: Broadcast):
 
     @F.pandas_udf(FINDINGS)
     def scan(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        one = _scanner(patterns.value)
+        # A broadcast value stays with its worker, and so does the automaton put into it.
+        if "scan" not in patterns.value:
+            patterns.value["scan"] = _scanner(patterns.value.pop("patterns"))
+        one = patterns.value["scan"]
         for columns in batches:
             yield pd.DataFrame([one(*row) for row in zip(*columns)], columns=["n_words", "n_hit", "items", "spans"])
 
@@ -102,13 +105,13 @@ def _scan_with(patterns: Broadcast):
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window_words: int = 10,
-                  automaton_chars: int = 20_000_000) -> DataFrame:
+                  automaton_chars: int = 4_000_000) -> DataFrame:
     """Every row of ``documents`` as struct ``doc``, with what was ``found`` in its text.
 
     ``found`` has the number of words, how many of them lie inside an occurrence
     of a window, the ids of the items concerned, and the ``[start, end)``
     character spans of the words hit. Null and empty texts have no words. Every
-    task loads the automaton; patterns beyond ``automaton_chars`` characters go
+    worker builds the automaton once; patterns beyond ``automaton_chars`` characters (about 200 MB in memory) go
     into further ones, which read the documents one after another.
     """
     windows = durable(benchmark_windows(benchmark, window_words))
@@ -116,7 +119,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window_words: int
     rows = documents.select(F.struct("*").alias("doc"), F.lit(None).cast(FINDINGS).alias("found"))
     for part in range(parts):
         chosen = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part).collect()
-        patterns = documents.sparkSession.sparkContext.broadcast([(r["window"], r["items"]) for r in chosen])
+        patterns = documents.sparkSession.sparkContext.broadcast({"patterns": [(r["window"], r["items"]) for r in chosen]})
         rows = rows.select("doc", _scan_with(patterns)("doc.text", "found.items", "found.spans").alias("found"))
         if parts > 1:
             rows = durable(rows)

@@ -1,8 +1,8 @@
 """Quality rules judged per host as well as per document.
 
 A document fails on its own if it is very short or repeats itself. A host (the
-``source`` of a document) most of whose documents fail is itself unreliable, and
-then all its documents go. A host with few documents proves little, so failure
+``source`` of a document) most of whose documents fail one of the rules is itself
+unreliable, and then all its documents go. A host with few documents proves little, so failure
 rates are shrunk towards the usual rate with a beta prior estimated from all
 hosts.
 
@@ -23,6 +23,7 @@ SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
 #: The prior counts as at least this many documents, so a few failures never condemn a host.
 MIN_PRIOR_WEIGHT = 10.0
+MAX_PRIOR_WEIGHT = 1000.0
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
@@ -60,31 +61,44 @@ def text_counts(documents: DataFrame) -> DataFrame:
     return repeated.withColumn("n_repeat_words", F.coalesce(words, F.lit(0).cast("long"))).drop("windows", "placed", "places")
 
 
-def failing_hosts(judged: DataFrame, most: float = 0.5) -> DataFrame:
-    """``source`` and shrunken failure ``rate`` of the hosts above ``most``.
+def failing_hosts(judged: DataFrame, rules: tuple[str, ...], most: float = 0.5) -> DataFrame:
+    """``source`` of the hosts that fail a rule too often, with the ``failing_rules``.
 
-    ``judged`` has one row per document with ``base_failed``. The prior's mean is
-    the overall failure rate, and its weight follows from how much the hosts'
-    rates vary beyond what chance explains. A null source is a host of its own.
+    ``judged`` has one row per document with a boolean column per rule. Failures
+    are counted per rule and host. A rule's prior has the overall failure rate as
+    its mean, and its weight follows from how much the hosts' rates vary beyond
+    what chance explains, each host counting by its documents. A null source is a
+    host of its own.
     """
-    hosts = durable(judged.groupBy("source").agg(
-        F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed")))
-    total = hosts.agg(F.sum("n").alias("n"), F.sum("failed").alias("failed")).first()
-    mean = ((total["failed"] or 0) + 0.5) / ((total["n"] or 0) + 1)
+    hosts = durable(judged.groupBy("source").agg(F.count("*").alias("n"), *[F.count_if(r).alias(r) for r in rules]))
+    total = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("n"), F.sum(F.pow("n", F.lit(2))).alias("squares"),
+                      *[F.sum(r).alias(r) for r in rules]).first()
+    means = {r: ((total[r] or 0) + 0.5) / ((total["n"] or 0) + 1) for r in rules}
+    spreads = hosts.agg(*[F.sum(F.col("n") * F.pow(F.col(r) / F.col("n") - means[r], 2)).alias(r) for r in rules]).first()
+    failing = []
+    for rule, mean in means.items():
+        weight = _prior_weight(mean, spreads[rule] or 0.0, total["hosts"], total["n"] or 0, total["squares"] or 0.0)
+        rate = (F.col(rule) + mean * weight) / (F.col("n") + weight)
+        failing.append(F.when(rate > most, F.lit(rule)))
+    return hosts.select("source", F.array_compact(F.array(*failing)).alias("failing_rules")).where(F.size("failing_rules") > 0)
+
+
+def _prior_weight(mean: float, spread: float, hosts: int, n: int, squares: float) -> float:
+    """The beta prior's weight in documents, from the hosts' squared deviations weighted by their documents."""
     chance = mean * (1 - mean)
-    spread = hosts.agg(F.avg(F.pow(F.col("failed") / F.col("n") - mean, 2) - chance / F.col("n"))).first()[0]
-    weight = min(1000.0, max(MIN_PRIOR_WEIGHT, chance / spread - 1)) if spread and spread > 0 else 1000.0
-    rate = (F.col("failed") + mean * weight) / (F.col("n") + weight)
-    return hosts.select("source", rate.alias("rate")).where(F.col("rate") > most)
+    beyond = n - squares / n if n else 0
+    variance = (spread - (hosts - 1) * chance) / beyond if beyond > 0 else 0
+    return min(MAX_PRIOR_WEIGHT, max(MIN_PRIOR_WEIGHT, chance / variance - 1)) if variance > 0 else MAX_PRIOR_WEIGHT
 
 
 def judge_quality(documents: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
     """The counts of every document, whether it failed by itself, and whether it is ``kept``."""
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    judged = durable(text_counts(documents).withColumn("base_failed", failed))
-    bad = broadcast_if_small(durable(failing_hosts(judged))).select(F.col("source").alias("bad_source"), "rate")
+    rules = {"too_short": F.col("n_words") < min_words, "repetitive": 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")}
+    judged = durable(text_counts(documents).withColumns(rules).withColumn("base_failed", F.col("too_short") | F.col("repetitive")))
+    bad = broadcast_if_small(durable(failing_hosts(judged, tuple(rules)))).select(F.col("source").alias("bad_source"), "failing_rules")
     joined = judged.join(bad, F.col("source").eqNullSafe(F.col("bad_source")), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.col("rate").isNull()).drop("source", "bad_source", "rate")
+    return joined.withColumn("kept", ~F.col("base_failed") & F.col("failing_rules").isNull()).drop(
+        "source", "bad_source", "failing_rules", *rules)
 
 
 def judge_documents(spark: SparkSession, source_dir: str) -> DataFrame:

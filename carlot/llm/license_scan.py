@@ -4,8 +4,8 @@ Every pair of neighbouring words in a document is looked up, by its hash, among
 the word pairs of license names and notices. Matches that belong together lie on
 one diagonal: the position in the document less the position in the template is
 the same. Votes are counted per diagonal. An inserted or missing word moves the
-rest of a notice to a neighbouring diagonal, so neighbours are merged before a
-span is accepted.
+rest of a notice to a neighbouring diagonal, so neighbours are merged. The words
+of a merged span are then compared with the template.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carlot.llm.storage import broadcast_if_small, durable
 from carlot.sources.tables import read_table
 
 #: A word is a run of ASCII letters, digits and non-ASCII characters, after lower-casing.
@@ -24,7 +25,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """A license text to look for; ``least`` is the share of its word pairs that must be found."""
+    """A license text of at most 64 words to look for; ``least`` is the share of its word pairs that must be found."""
 
     label: str
     text: str
@@ -86,23 +87,31 @@ def matching_spans(documents: DataFrame, templates: tuple[Template, ...], slack:
     place = F.col("place") - F.col("offset")
     diagonals = found.select("document", "template", "at", place.alias("place"), (place - F.col("at")).alias("diagonal")).groupBy(
         "document", "template", "diagonal").agg(
-        F.count_distinct("at").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
+        F.bit_or(F.expr("shiftleft(1L, at)")).alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
 
     rules = spark.createDataFrame(
-        [(i, t.label, t.least, len(t.text.split()) - 1) for i, t in enumerate(templates)],
-        "template int, label string, least double, pairs int")
+        [(i, t.label, t.text, t.least, len(t.text.split()) - 1) for i, t in enumerate(templates)],
+        "template int, label string, wording string, least double, pairs int")
     voted = diagonals.join(F.broadcast(rules), "template")
     in_order = Window.partitionBy("document", "template").orderBy("diagonal")
     apart = (F.col("least") == 1) | (F.col("diagonal") - F.lag("diagonal", 1, -slack - 1).over(in_order) > slack)
     merged = (
         voted.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
-        .groupBy("document", "template", "label", "least", "pairs", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last")))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
+        .groupBy("document", "template", "label", "wording", "least", "pairs", "span")
+        # One bit per place in the template, so a place found several times counts once.
+        .agg(F.bit_count(F.bit_or("votes")).alias("votes"), F.min("first").alias("first"), F.max("last").alias("last")))
+    share = F.col("votes") / F.col("pairs")
     fits = F.col("last") - F.col("first") < F.col("pairs") + slack * 2
-    return merged.withColumn("share", share).where((share >= F.col("least")) & fits).select(
-        "document", "template", "label", F.col("first").cast("long").alias("first"),
-        (F.col("last") + 1).cast("long").alias("last"), "share")
+    spans = durable(merged.withColumn("share", share).where((share >= F.col("least")) & fits).select(
+        "document", "template", "label", "wording", "least", F.col("first").cast("long").alias("first"),
+        (F.col("last") + 1).cast("long").alias("last"), "share"))
+    # Whole templates on one diagonal are equal word by word; the others are read again.
+    partial = texts.join(broadcast_if_small(spans.where("least < 1")), "document")
+    wording = F.array_join(F.slice("words", F.col("first").cast("int") + 1 + F.col("offset"), (F.col("last") - F.col("first") + 1).cast("int")), " ")
+    alike = F.levenshtein(wording, "wording") <= (1 - F.col("least")) * F.greatest(F.length(wording), F.length("wording"))
+    columns = ["document", "template", "label", "first", "last", "share"]
+    # Rows with equal id and text find the same spans.
+    return spans.where("least = 1").select(*columns).unionByName(partial.where(alike).select(*columns).distinct())
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:

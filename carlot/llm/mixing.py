@@ -72,5 +72,12 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
 
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents mixed with small sources lifted, each copy with its number, in training order."""
-    documents = read_table(spark, source_dir, "documents")
-    return mix_sources(documents, repetition_rates(documents)).select("doc.*", "copy")
+    return number_copies(read_table(spark, source_dir, "documents"))
+
+
+def number_copies(documents: DataFrame) -> DataFrame:
+    """The documents' columns and ``copy``, with underscores after it if they have a column of that name."""
+    number = "copy"
+    while number in [c.lower() for c in documents.columns]:
+        number += "_"
+    return mix_sources(documents, repetition_rates(documents)).select("doc.*", F.col("copy").alias(number))

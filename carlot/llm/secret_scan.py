@@ -12,13 +12,15 @@ Everything is a Spark expression on the text within its row.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.sources.tables import read_table
 
-ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAME = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+ASSIGNED = f"{NAME}([A-Za-z0-9+/_.=-]+)"
 #: Kinds in the order of equal starts. Runs are maximal, so their least length can be part of the pattern.
 PATTERNS = {
     "assign": ASSIGNED,
@@ -29,7 +31,10 @@ MIN_ASSIGNED_CHARS = 6
 
 #: A digit, or letters of both cases.
 MIXED = "[A-Za-z+/_=-]*+[0-9]|[a-z+/_=-]*+[A-Z][A-Z+/_=-]*+[a-z]|[A-Z+/_=-]*+[a-z][a-z+/_=-]*+[A-Z]"
-CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?={MIXED})[A-Za-z0-9+/_=-]{{20,}}"
+CANDIDATE = rf"(?={MIXED})[A-Za-z0-9+/_=-]{{20,}}"
+#: Known secrets, and long strings between them that begin at a word's start or right after a known one.
+KNOWN = "|".join([f"{NAME}[A-Za-z0-9+/_.=-]{{{MIN_ASSIGNED_CHARS},}}", PATTERNS["access"], PATTERNS["hex"]])
+KNOWN_OR_CANDIDATE = rf"{KNOWN}|(?:(?<![A-Za-z0-9+/_=-])|\G)(?={MIXED})(?:(?!{KNOWN})[A-Za-z0-9+/_=-]){{20,}}"
 WINDOW = 20
 #: Character classes from narrow to wide, with the entropy in bits that a window must reach.
 CLASSES = (("^[0-9]+$", 3.1), ("^[0-9A-Fa-f-]+$", 3.3), ("", 3.7))
@@ -46,6 +51,8 @@ def matches(text: Column, pattern: str) -> Column:
     """``start``, ``end`` (exclusive, in code points) and ``found`` string of all matches, null if there is none.
 
     The matches and the gaps between them alternate, which gives their places.
+    Adding to an array copies it, so places are found in blocks whose size is the
+    root of their number, and only whole blocks are added to the result.
     """
     pieces = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
     nothing = F.array().cast("array<struct<start:int,end:int,found:string>>")
@@ -57,8 +64,22 @@ def matches(text: Column, pattern: str) -> Column:
         return F.when(piece["found"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).alias("out")))
 
-    placed = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), nothing.alias("out")), place, lambda s: s["out"])
-    return F.when(text.rlike(pattern), placed)
+    def place_all(pieces: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+
+        def place_block(state: Column, block: Column) -> Column:
+            placed = F.aggregate(F.slice(pieces, block * size + 1, size), F.struct(state["at"].alias("at"), nothing.alias("out")), place)
+            return _bound(placed, lambda b: F.struct(b["at"].alias("at"), F.concat(state["out"], F.array(b["out"])).alias("out")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,found:string>>>").alias("out"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / size).cast("int")), start, place_block, lambda s: s["out"]))
+
+    return F.when(text.rlike(pattern), _bound(pieces, place_all))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def greatest_entropy(string: Column) -> Column:
@@ -68,32 +89,31 @@ def greatest_entropy(string: Column) -> Column:
     log2(w) - sum(n log2 n) / w. As the window moves, one character enters and
     one leaves, so only their two terms of the sum change.
     """
-    # A one-element array binds the letters to a name, so they are split once and not at every step.
-    return F.get(F.transform(F.array(F.split(string, "")), lambda letters: _greatest_entropy(letters)), 0)
+    return _bound(F.split(string, ""), lambda letters: _bound(F.array_distinct(letters), lambda known: _bound(
+        F.transform(letters, lambda c: F.array_position(known, c).cast("int") - 1), lambda slots: _greatest_entropy(slots, F.size(known)))))
 
 
-def _greatest_entropy(letters: Column) -> Column:
-    known = F.array_distinct(letters)
+def _greatest_entropy(slots: Column, kinds: Column) -> Column:
+    """As above, for characters numbered from 0."""
 
     def term(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
 
-    def change(state: Column, letter: Column, by: int) -> Column:
-        slot = F.array_position(known, letter).cast("int") - 1
+    def change(state: Column, slot: Column, by: int) -> Column:
         before = F.get(state["counts"], slot)
         counts = F.transform(state["counts"], lambda n, i: F.when(i == slot, n + by).otherwise(n))
         return F.struct(counts.alias("counts"), (state["sum"] + term(before + by) - term(before)).alias("sum"),
                         state["least"].alias("least"))
 
     def slide(state: Column, i: Column) -> Column:
-        left = F.when(i < WINDOW, state).otherwise(change(state, F.get(letters, i - WINDOW), -1))
-        moved = change(left, F.get(letters, i), 1)
-        least = F.when(i >= WINDOW - 1, F.least(moved["least"], moved["sum"])).otherwise(moved["least"])
-        return F.struct(moved["counts"].alias("counts"), moved["sum"].alias("sum"), least.alias("least"))
+        left = F.when(i < WINDOW, state).otherwise(change(state, F.get(slots, i - WINDOW), -1))
+        return _bound(left, lambda state: _bound(change(state, F.get(slots, i), 1), lambda moved: F.struct(
+            moved["counts"].alias("counts"), moved["sum"].alias("sum"),
+            F.when(i >= WINDOW - 1, F.least(moved["least"], moved["sum"])).otherwise(moved["least"]).alias("least"))))
 
-    start = F.struct(F.transform(known, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("sum"),
+    start = F.struct(F.transform(F.sequence(F.lit(1), kinds), lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(letters) - 1), start, slide,
+    return F.aggregate(F.sequence(F.lit(0), F.size(slots) - 1), start, slide,
                        lambda state: math.log2(WINDOW) - state["least"] / WINDOW)
 
 
@@ -106,21 +126,6 @@ def looks_random(string: Column) -> Column:
     return ~allowed & (greatest_entropy(string) >= limit)
 
 
-def uncovered(match: Column, known: Column) -> Column:
-    """The parts of a match that lie outside all ``known`` matches; some may be empty."""
-    def part(start: Column, end: Column) -> Column:
-        found = match["found"].substr(start - match["start"] + 1, end - start)
-        return F.array(F.struct(start.alias("start"), end.alias("end"), found.alias("found")))
-
-    def cut(state: Column, k: Column) -> Column:
-        return F.struct(F.greatest(state["at"], k["end"]).alias("at"), F.concat(state["out"], part(state["at"], k["start"])).alias("out"))
-
-    nothing = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    overlapping = F.sort_array(F.filter(known, lambda k: (k["start"] < match["end"]) & (match["start"] < k["end"])))
-    return F.aggregate(overlapping, F.struct(match["start"].alias("at"), nothing.alias("out")), cut,
-                       lambda state: F.concat(state["out"], part(state["at"], match["end"])))
-
-
 def find_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the matches of every kind as arrays ``assign``, ``access``, ``hex`` and ``random``.
 
@@ -129,15 +134,13 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     found = documents.select("doc_id", *[matches(text, p).alias(k) for k, p in PATTERNS.items()],
-                             matches(text, CANDIDATE).alias("random"))
-    long_enough = F.filter("assign", lambda m: F.length(F.regexp_extract(m["found"], ASSIGNED, 2)) >= MIN_ASSIGNED_CHARS)
+                             matches(text, KNOWN_OR_CANDIDATE).alias("random"))
+    long_enough = F.filter("assign", lambda m: F.length(F.regexp_extract(m["found"], ASSIGNED, 1)) >= MIN_ASSIGNED_CHARS)
     found = found.withColumn("assign", long_enough)
     nothing = F.array().cast("array<struct<start:int,end:int,found:string>>")
     found = found.select("doc_id", *[F.coalesce(k, nothing).alias(k) for k in (*PATTERNS, "random")])
-    known = F.concat(*PATTERNS)
-    rest = F.flatten(F.transform("random", lambda m: uncovered(m, known)))
-    new = F.filter(rest, lambda m: m["found"].rlike(CANDIDATE))
-    return found.withColumn("random", F.filter(new, lambda m: looks_random(m["found"])))
+    rest = F.filter("random", lambda m: m["found"].rlike(f"^{CANDIDATE}$") & ~m["found"].rlike(KNOWN))
+    return found.withColumn("random", F.filter(rest, lambda m: looks_random(m["found"])))
 
 
 def spans_text(*kinds: str) -> Column:

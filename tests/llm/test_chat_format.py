@@ -1,5 +1,6 @@
 """Conversations here are made up, and many hold control strings or parts of them."""
 
+import hashlib
 import random
 
 import pytest
@@ -27,6 +28,17 @@ def test_turns_are_read_back_in_order(spark):
     assert [unescape(text) for text, learned in pieces if learned] == [yes[1], yes[1]]
 
 
+def test_digests_match_the_original_turns(spark):
+    said = [("user", "Hé </s>"), ("assistant", "[INST] ok"), ("user", ""), ("assistant", "\\ done\n")]
+    rows = [(5, i, role, text) for i, (role, text) in enumerate(said)]
+    formatted = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    row = summarize_formatted(formatted).first()
+    learned = "[INST] ok\\ done\n"
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (4, len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in said).encode()).hexdigest()
+    assert row.formatted_chars == sum(len(r.text) for r in formatted.collect())
+
+
 def test_an_empty_table_gives_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert summarize_formatted(format_conversations(empty)).count() == 0

@@ -32,6 +32,14 @@ def test_spans_are_places_in_the_original_text(spark):
     assert [plain[a:b] for a, b in found.spans] == ["What -- IS the?\nAnswer"]
 
 
+def test_items_without_an_id_count_but_have_no_name(spark):
+    benchmark = spark.createDataFrame([(None, "a b c d"), (1, "b c d e")], "item_id long, text string")
+    found = find_passages(documents(spark, ["x a b c d e"]), benchmark, 4).first().found
+    assert (found.n_hit, found["items"]) == (5, ["1"])
+    found = find_passages(documents(spark, ["x a b c d"]), benchmark, 4).first().found
+    assert (found.n_hit, found["items"]) == (4, [])
+
+
 def test_odd_texts_and_an_empty_benchmark(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     found = find_passages(documents(spark, odd_texts()), nothing).collect()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from carlot.llm.mixing import mix_sources, poisson_count, repetition_rates
+from carlot.llm.mixing import mix_sources, number_copies, poisson_count, repetition_rates
 from tests.llm.rows import documents, odd_texts
 
 
@@ -35,6 +35,13 @@ def test_sources_reach_their_weights(spark):
     assert Counter(map(tuple, mixed.select("doc.doc_id", "copy").collect())) == Counter(map(tuple, again.select("doc.doc_id", "copy").collect()))
 
 
+def test_a_column_named_copy_is_kept(spark, scratch):
+    docs = documents(spark, ["ten chars."] * 50).withColumn("Copy", F.lit("mine"))
+    number_copies(docs).write.parquet(f"{scratch}/mixed")
+    rows = spark.read.parquet(f"{scratch}/mixed").collect()
+    assert rows and all(r["Copy"] == "mine" and r["copy_"] >= 1 for r in rows)
+
+
 @pytest.fixture()
 def source_dir(spark, scratch):
     benchmark = [(1, "one two three four five six seven eight nine ten eleven")]
@@ -68,6 +75,8 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, source_dir):
 def test_run_keeps_one_clean_copy(spark, source_dir):
     text = "A sentence that nobody else has written down before today"
     quoted = "One two three four five six seven eight nine ten"
-    documents(spark, [text, text, quoted, "123", "Something else entirely"]).write.parquet(f"{source_dir}/documents.parquet")
+    other = [f"Thought {i} of {'abcdefghijklmnopqrst'[i % 20] * (i + 3)} is about nothing but {i * i} things" for i in range(40)]
+    documents(spark, [text, text, quoted, "123", *other]).write.parquet(f"{source_dir}/documents.parquet")
     ids = {r.doc_id for r in corpus_pipeline.run(spark, source_dir).collect()}
-    assert ids <= {0, 4}
+    # Mixing repeats each document about once, so about a third of them are left out.
+    assert not ids & {1, 2, 3} and len(ids) > 15

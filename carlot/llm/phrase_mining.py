@@ -37,15 +37,15 @@ BITMAP_POWER = 27
 STOPS = b".,;:!?\n\x0b\x0c\r"
 _TO_FULL_STOP = bytes(46 if b in STOPS else b for b in range(256))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK_BYTES = 4 << 20
-_BUFFERED = 4_000_000
+_CHUNK_BYTES = 2 << 20
+_BUFFERED = 2_000_000
 
 
 class _WordHashes(dict):
     """The hash of every word asked for; the full stop between pieces has 0, which no word has."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = 0 if word == b"." else xxhash.xxh3_64_intdigest(word) | 1
         return value
@@ -148,12 +148,16 @@ def _count_exactly(texts: DataFrame, candidates: Broadcast) -> DataFrame:
             rows = [(w, 1, int(n[i])) for w, i in numbers.items() if w != b"."]
             rows.append((None, 0, sum(r[2] for r in rows)))
             # Numbering the distinct phrases of each length makes those one word longer pairs of numbers.
-            rank = single
+            # A phrase can only be frequent if the one without its last word is.
+            rank, at = single, np.arange(len(single))
             for length, (value, fits) in _phrase_hashes(lang, words, hashes).items():
-                _, first, rank, n = np.unique(
-                    rank[:-1] << 32 | single[length - 1:], return_index=True, return_inverse=True, return_counts=True)
-                chosen = fits[first] & _in_bitmap(candidates.value, value[first])
-                rows += [(b" ".join(words[i:i + length]), length, k) for i, k in zip(first[chosen].tolist(), n[chosen].tolist())]
+                at = at[at < len(value)]
+                at = at[fits[at] & _in_bitmap(candidates.value, value[at])]
+                _, first, inverse, n = np.unique(
+                    rank[at] << 32 | single[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
+                rank = np.zeros_like(single)
+                rank[at] = inverse
+                rows += [(b" ".join(words[i:i + length]), length, k) for i, k in zip(at[first].tolist(), n.tolist())]
             phrases, lengths, counts = zip(*rows)
             yield pa.record_batch({"lang": pa.array([lang] * len(rows)), "phrase": pa.array(phrases, pa.binary()),
                                    "words": pa.array(lengths, pa.int32()), "n": pa.array(counts, pa.int64())})

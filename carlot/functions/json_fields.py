@@ -28,13 +28,13 @@ def accept_repeated_names(spark: SparkSession) -> None:
 def parse(payload: Column) -> Column:
     """The payload as a VARIANT, or null when it is not exactly one JSON value.
 
-    The parser stops after the first value and ignores what follows. Inside a
-    list nothing but further elements can follow, and inside an object not even those.
+    The parser stops after the first value and ignores what follows. In a list
+    that ends with a mark of its own, the mark is second only if the payload is
+    one value; a hash as mark keeps payloads from holding it by chance.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    alone = F.try_parse_json(F.concat(F.lit('{"value":'), payload, F.lit("}"))).isNotNull()
-    second = F.try_variant_get(listed, "$[1]", "variant")
-    return F.when(alone & second.isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    mark = F.xxhash64(payload)
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "long") == mark, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def kind(v: Column, path: str = "$") -> Column:

@@ -209,9 +209,10 @@ def run_label_counts(messages: DataFrame, baseline: DataFrame, store: TableStore
 
 def read_label_counts(store: TableStore) -> DataFrame:
     labels = store.spark.createDataFrame([(label,) for label in schema.LABELS], "deal string")
-    if not store.exists("stream/label_log"):
+    log = read_log(store, "stream/label_log")
+    if log is None:
         return labels.select("deal", F.lit(0).cast("bigint").alias("ads"))
-    newest = newest_insights(read_log(store, "stream/label_log"))
+    newest = newest_insights(log)
     totals = newest.groupBy("deal").agg(F.count("*").alias("ads"))
     return labels.join(F.broadcast(totals), "deal", "left").select("deal", F.coalesce("ads", F.lit(0)).cast("bigint").alias("ads"))
 

@@ -32,8 +32,10 @@ def log_newest(df: DataFrame, store: TableStore, table: str, batch_id: int, newe
     """
     write_batch_partition(newest(df), store, table, batch_id)
     summary = _summary(table, batch_id)
-    if (batch_id + 1) % summarize_every == 0 and store.exists(table) and not store.exists(f"{summary}/_SUCCESS"):
-        store.write(newest(read_log(store, table)), summary)
+    if (batch_id + 1) % summarize_every == 0 and not store.exists(f"{summary}/_SUCCESS"):
+        logged = read_log(store, table)
+        if logged is not None:
+            store.write(newest(logged), summary)
 
 
 def read_log(store: TableStore, table: str, before: int | None = None) -> DataFrame | None:
@@ -42,7 +44,8 @@ def read_log(store: TableStore, table: str, before: int | None = None) -> DataFr
     With ``before``, only micro-batches with a smaller number count, so a batch
     that is repeated doesn't see what it wrote the first time.
     """
-    if not store.exists(table):
+    # Batches without rows leave a folder without partitions.
+    if not any(name.startswith("batch_id=") for name in store.folders(table)):
         return None
     log = store.read(table)
     complete = [int(name) for name in store.folders(f"{table}_summaries") if store.exists(f"{_summary(table, int(name))}/_SUCCESS")]

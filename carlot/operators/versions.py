@@ -17,6 +17,9 @@ from carlot import schema
 from carlot.functions.hashing import row_digest
 from carlot.sources.tables import TableStore
 
+#: Versions of one id that a single task numbers.
+WINDOW_ROWS = 100_000
+
 
 def version_order_columns(df: DataFrame, key: str = schema.ID) -> list[str]:
     """Columns that decide which version is newest, most significant first."""
@@ -30,18 +33,31 @@ def version_order(df: DataFrame, key: str = schema.ID) -> list[Column]:
 
 
 def rank_versions(df: DataFrame, store: TableStore, key: str = schema.ID, rank_col: str = "version_rank",
-                  ranges: int | None = None) -> DataFrame:
+                  ranges: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Number each id's versions 1, 2, 3 ... newest first, without gaps.
 
-    Rows without an id are left out. Identical rows take consecutive ranks.
-    Rows are cut into ranges of the sorted order, so an id with very many
-    versions is spread over tasks. Each range numbers its own rows, and an id
-    that began in earlier ranges goes on from the rows it has there. The long
-    text columns don't take part in the cut, only in the order within a range.
+    Rows without an id are left out. Identical rows take consecutive ranks. Ids
+    with more than ``window_rows`` versions, found by counting ids alone, are
+    spread over tasks; all others are numbered in one shuffle.
     """
-    order = version_order(df, key)
-    cut = [F.col(key), *[F.col(c).desc_nulls_last() for c in version_order_columns(df, key) if c not in schema.TEXT_COLUMNS]]
     rows = df.where(F.col(key).isNotNull())
+    many = store.stage(rows.groupBy(key).count().where(F.col("count") > window_rows).select(key), "ids_of_many_versions")
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*version_order(df, key)))
+    if many.isEmpty():
+        return rows.withColumn(rank_col, place)
+    few = rows.join(many, key, "left_anti").select(*df.columns).withColumn(rank_col, place)
+    return few.unionByName(_rank_by_ranges(rows.join(many, key, "left_semi").select(*df.columns), store, key, rank_col, ranges))
+
+
+def _rank_by_ranges(rows: DataFrame, store: TableStore, key: str, rank_col: str, ranges: int | None) -> DataFrame:
+    """Number versions of ids that are too large for one task.
+
+    Rows are cut into ranges of the sorted order. Each range numbers its own rows,
+    and an id that began in earlier ranges goes on from the rows it has there. The
+    long text columns don't take part in the cut, only in the order within a range.
+    """
+    order = version_order(rows, key)
+    cut = [F.col(key), *[F.col(c).desc_nulls_last() for c in version_order_columns(rows, key) if c not in schema.TEXT_COLUMNS]]
     spread = rows.repartitionByRange(ranges, *cut) if ranges else rows.repartitionByRange(*cut)
     placed = store.stage(spread.withColumn("_range", F.spark_partition_id()), "rank_versions")
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,7 +67,7 @@ def rank_versions(df: DataFrame, store: TableStore, key: str = schema.ID, rank_c
     within = F.row_number().over(Window.partitionBy("_range", key).orderBy(*order))
     ranked = placed.withColumn(rank_col, within).join(F.broadcast(begun), [key, "_range"], "left")
     rank = (F.col(rank_col) + F.coalesce("_before", F.lit(0))).cast("int")
-    return ranked.select(*df.columns, rank.alias(rank_col))
+    return ranked.select(*rows.columns, rank.alias(rank_col))
 
 
 def dedup_latest(df: DataFrame, key: str = schema.ID) -> DataFrame:

@@ -93,7 +93,7 @@ def test_an_id_spread_over_ranges_is_ranked_without_gaps(spark, scratch):
             for i in range(400)]
     rows += [{"unique_id": f"id{i}", "date": D(2024, 2, 1 + i % 3)} for i in range(30)]
     rows += [{"unique_id": "hot", "date": None}] * 3
-    ranked = versions.rank_versions(ads(spark, rows), TableStore(spark, scratch), ranges=8)
+    ranked = versions.rank_versions(ads(spark, rows), TableStore(spark, scratch), ranges=8, window_rows=5)
     hot = ranked.where("unique_id = 'hot'").orderBy("version_rank").collect()
     assert [r["version_rank"] for r in hot] == list(range(1, 404))
     in_order = [(r["date"] or D(1, 1, 1), r["city"] or "", r["mileage"] or 0) for r in hot]
@@ -103,7 +103,7 @@ def test_an_id_spread_over_ranges_is_ranked_without_gaps(spark, scratch):
 
 def test_ranks_of_dirty_data_match_sql(spark, data_dir, scratch):
     source = f"{data_dir}/odd"
-    ranked = versions.rank_versions(read_ads(spark, source), TableStore(spark, scratch), ranges=8)
+    ranked = versions.rank_versions(read_ads(spark, source), TableStore(spark, scratch), ranges=8, window_rows=5)
     cols = ranked.columns
     extra, missing = diff_rows(spark_rows(ranked, cols), duck_rows(duck_connection(source), RANKED_VERSIONS_SQL, cols))
     assert not extra and not missing

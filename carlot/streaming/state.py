@@ -15,6 +15,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -52,10 +53,23 @@ def _order_key(values) -> tuple:
     return tuple((v is not None, v if v is not None else 0) for v in values)
 
 
+def _first_in_each_batch(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Of each Arrow batch, only the row with the smallest ``order_col`` of every key."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = batch.select([*keys, order_col]).to_pandas().sort_values(order_col, kind="stable").drop_duplicates(keys)
+            yield batch.take(pa.array(firsts.index, pa.int64()))
+
+    return df.mapInArrow(reduce, df.schema)
+
+
 def first_per_key(df: DataFrame, keys: list[str], order_col: str, output: T.StructType) -> DataFrame:
     """Emit, once per key for ever, the row with the smallest ``order_col`` among the key's first rows.
 
     The state is one flag per key; later rows of a key already emitted produce nothing.
+    Rows are reduced before they are shuffled, so a key that fills a micro-batch
+    reaches its task as a few rows.
     """
     cols = [f.name for f in output.fields]
 
@@ -75,7 +89,7 @@ def first_per_key(df: DataFrame, keys: list[str], order_col: str, output: T.Stru
             state.update((True,))
             yield best[cols]
 
-    return df.groupBy(*keys).applyInPandasWithState(
+    return _first_in_each_batch(df, keys, order_col).groupBy(*keys).applyInPandasWithState(
         emit_first, output, T.StructType([T.StructField("seen", T.BooleanType())]),
         "append", GroupStateTimeout.NoTimeout,
     )

@@ -75,6 +75,17 @@ def test_redeliveries_keep_first(setup):
     assert got == [1, 2, 3, 5, 6, 7]
 
 
+def test_a_key_that_fills_a_batch_passes_once(spark, scratch):
+    rows = [(7000 - i, 0, None, None, None, "" if i % 100 else f"other {i}") for i in range(7000)] + [(9000, None, None, T0, "k", None)] * 2
+    spark.createDataFrame(rows, jobs.MESSAGE_SCHEMA).repartition(3).write.parquet(f"{scratch}/in")
+    store = TableStore(spark, f"{scratch}/out", "hot")
+    stream = spark.readStream.schema(jobs.MESSAGE_SCHEMA).parquet(f"{scratch}/in")
+    drain(jobs.run_dedup_redeliveries(stream, store, f"{scratch}/checkpoint", {"availableNow": True}))
+    found = [tuple(r) for r in jobs.read_unique_messages(store).collect()]
+    assert len(found) == 72
+    assert {r[0] for r in found if r[5] == ""} == {1} and (9000, None, None, T0, "k", None) in found
+
+
 def test_late_versions(setup):
     store, stream, _, ck = setup
     drain(jobs.run_late_versions(stream(), store, f"{ck}/late", {"availableNow": True}))

@@ -74,15 +74,14 @@ def unbeaten_ads(ads: DataFrame) -> DataFrame:
     unbeaten ones of each task meet to be compared again.
     """
     columns = [*schema.PEER_KEYS, "price", "mileage", "year"]
-    points = ads.select(*columns)
+    points, keys = ads.select(*columns), list(schema.PEER_KEYS)
 
     def unbeaten_here(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = pd.DataFrame(columns=columns)
+        best: list[pd.DataFrame] = []
         for batch in batches:
-            both = pd.concat([best, batch]) if len(best) else batch
-            best = pd.concat([best.iloc[:0], *[_unbeaten(group) for _, group in both.groupby(schema.PEER_KEYS)]])
-        if len(best):
-            yield best
+            best = [_unbeaten(group) for _, group in pd.concat([*best, batch]).groupby(keys)]
+        if best:
+            yield pd.concat(best)
 
     local = points.mapInPandas(unbeaten_here, points.schema)
     best = local.groupBy(*schema.PEER_KEYS).applyInPandas(_unbeaten, points.schema)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from carlot.plans import arrivals, batch, deals, dump, exports, feed, grading, incremental, market, serving, tables
+from carlot.plans import arrivals, batch, deals, delivery, depreciation, dump, exports, feed, grading, incremental, market, serving, tables
 from tests.compare import diff_rows, duck_connection, duck_rows, spark_rows
 
 JOBS = [
@@ -66,6 +66,8 @@ JOBS = [
     (deals.label_outcomes, deals.LABEL_OUTCOMES_SQL),
     (deals.deal_survival, deals.DEAL_SURVIVAL_SQL),
     (market.unbeaten_offers, market.UNBEATEN_OFFERS_SQL),
+    (depreciation.depreciation_curves, depreciation.DEPRECIATION_CURVES_SQL),
+    (delivery.feed_offset_runs, delivery.FEED_OFFSET_RUNS_SQL),
     (arrivals.version_on_arrival, arrivals.VERSIONS_ON_ARRIVAL_SQL),
     (serving.sync_serving_store, serving.SERVING_CHANGES_SQL),
 ]

@@ -10,6 +10,7 @@ are complete, so runs at the same time, or one that stops half-way, do no harm.
 from __future__ import annotations
 
 import datetime
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -86,31 +87,57 @@ def _changes(dump: DataFrame, arrived: DataFrame) -> DataFrame:
     return newest.where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))).select(*schema.AD_COLUMNS)
 
 
+def versions_by_day(before: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Every version that is an ad's newest at the end of some day, with the days on which it is.
+
+    ``before`` has the ads as they stood before the first day, ``arrived`` the
+    versions received since, with their ``day``. A version counts from the day
+    ``since`` (null: from before the first) until the day ``until``, on which a
+    newer one replaces it (null: never). All days are merged in one shuffle.
+    """
+    order = versions.version_order_columns(before)
+    rows = before.withColumn("day", F.lit(None).cast("date")).unionByName(arrived).select(
+        schema.ID, "day", F.struct(*order).alias("version"))
+    by_day = Window.partitionBy(schema.ID).orderBy("day")
+    earlier = F.max("version").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    newer = rows.withColumn("earlier", earlier).where("earlier IS NULL OR version > earlier")
+    return newer.select(schema.ID, "version.*", F.col("day").alias("since"), F.lead("day").over(by_day).alias("until"))
+
+
 def _grade_days(spark: SparkSession, source_dir: str, store: TableStore) -> list[str]:
     """Grade all ads after every day of the feed; returns the names of the days' tables.
 
     The insights hold every column that decides which version is newest, texts
-    aside, so the next day merges its messages into them. Without any day, the
-    ads of the dump are graded.
+    aside, so the messages of the days that follow are merged into those of the
+    last day stored. Without any day, the ads of the dump are graded.
     """
     start, days = feed_days(spark, source_dir)
 
-    def graded(ads: DataFrame, day: datetime.date | None) -> DataFrame:
-        return grade_latest(ads, schema.GUARDED, store, "daily").withColumn("received_day", F.lit(day).cast("date"))
+    def graded(ads: DataFrame, day: datetime.date | None, stored: bool) -> DataFrame:
+        insights = grade_latest(ads, schema.GUARDED, store, "daily", stored)
+        return insights.withColumn("received_day", F.lit(day).cast("date"))
 
     if not days:
-        store.write_once(f"daily/{start}", lambda: graded(latest_ads(spark, source_dir, LEAN_COLUMNS)[0], None))
+        store.write_once(f"daily/{start}", lambda: graded(latest_ads(spark, source_dir, LEAN_COLUMNS)[0], None, stored=False))
         return [f"daily/{start}"]
-    insights = None
-    for day, key in days:
+    done = [store.finished(f"daily/{key}") for _, key in days]
+    if None in done:
+        first = done.index(None)
+        before = spark.read.parquet(done[first - 1]) if first else latest_ads(spark, source_dir, LEAN_COLUMNS)[0]
+        arrived = [_newest_of_day(spark, source_dir, store, day) for day, _ in days[first:]]
+        merged = store.stage(
+            versions_by_day(before.select(*LEAN_COLUMNS), functools.reduce(DataFrame.unionByName, arrived)), "daily_versions")
+        for day, key in days[first:]:
+            current = merged.where((F.col("since").isNull() | (F.col("since") <= F.lit(day)))
+                                   & (F.col("until").isNull() | (F.col("until") > F.lit(day)))).select(*LEAN_COLUMNS)
+            store.write_once(f"daily/{key}", lambda: graded(current, day, stored=True))
+    return [f"daily/{key}" for _, key in days]
 
-        def merged(before: DataFrame | None = insights, day: datetime.date = day) -> DataFrame:
-            ads = latest_ads(spark, source_dir, LEAN_COLUMNS)[0] if before is None else before
-            arrived = _arrived(spark, source_dir, day, day)
-            return graded(versions.dedup_latest(ads.select(*LEAN_COLUMNS).unionByName(arrived.select(*LEAN_COLUMNS))), day)
 
-        insights = store.write_once(f"daily/{key}", merged)
-    return [f"daily/{key}" for _, key in days]
+def _newest_of_day(spark: SparkSession, source_dir: str, store: TableStore, day: datetime.date) -> DataFrame:
+    """The newest version of every ad among a day's messages, with the ``day``."""
+    newest = versions.dedup_latest(_arrived(spark, source_dir, day, day).select(*LEAN_COLUMNS))
+    return store.stage(newest.withColumn("day", F.lit(day)), "daily_arrived")
 
 
 def incremental_daily_grading(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carlot import schema
 from carlot.plans import incremental
+from carlot.sources.tables import TableStore
 from tests.compare import spark_rows
 
 
@@ -99,3 +100,27 @@ def test_merging_the_same_feed_again_changes_nothing(spark, data_dir, scratch):
     source = f"{data_dir}/odd"
     once = sorted(spark_rows(incremental.upsert_latest_ads(spark, source, scratch)), key=repr)
     assert sorted(spark_rows(incremental.upsert_latest_ads(spark, source, scratch)), key=repr) == once
+
+
+def test_each_version_counts_until_a_newer_one_arrives(spark):
+    rows = {"a": [(None, 5), (1, 4), (2, 7), (3, 7), (4, 9)], "b": [(3, None), (4, 2)], "c": [(None, 1)]}
+    versions = [(ad, value, day and datetime.date(2024, 3, day)) for ad, found in rows.items() for day, value in found]
+    seen = spark.createDataFrame(versions, "unique_id string, mileage int, day date")
+    merged = incremental.versions_by_day(seen.where("day IS NULL").drop("day"), seen.where("day IS NOT NULL"))
+    found = {(r.unique_id, r.mileage, r.since and r.since.day, r.until and r.until.day) for r in merged.collect()}
+    assert found == {("a", 5, None, 2), ("a", 7, 2, 4), ("a", 9, 4, None), ("b", None, 3, 4), ("b", 2, 4, None), ("c", 1, None, None)}
+
+
+def test_all_ads_are_merged_once_not_every_day(spark, data_dir, scratch, monkeypatch):
+    source, target = f"{data_dir}/sf0.001", f"{scratch}/in"
+    _copy(spark, source, target, spark.read.parquet(f"{source}/ad_messages.parquet").where("received_at < '2024-03-04'"))
+    ads, staged, stage = spark.read.parquet(f"{target}/car_ads.parquet").select("unique_id").distinct().count(), [], TableStore.stage
+
+    def counted(store, df, label):
+        written = stage(store, df, label)
+        staged.append(written.count() if schema.ID in df.columns else 0)
+        return written
+
+    monkeypatch.setattr(TableStore, "stage", counted)
+    incremental.incremental_daily_grading(spark, target, f"{scratch}/out")
+    assert len([rows for rows in staged if rows >= ads]) == 1

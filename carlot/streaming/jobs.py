@@ -81,7 +81,7 @@ def dedup_redeliveries_stream(messages: DataFrame) -> DataFrame:
     state holds a few dozen bytes per distinct message, not the payload.
     """
     keyed = messages.withColumn("_payload_sha", F.sha2(F.col("payload"), 256))
-    return state.first_per_key(keyed, ["msg_key", "_payload_sha"], "msg_id", MESSAGE_SCHEMA)
+    return state.first_per_key(keyed, ["msg_key", "_payload_sha"], "msg_id", MESSAGE_SCHEMA.fieldNames())
 
 
 def run_dedup_redeliveries(messages: DataFrame, store: TableStore, checkpoint: str,
@@ -158,7 +158,7 @@ def alerts_stream(graded: DataFrame, labels: tuple[str, ...] = ALERT_LABELS) ->
         schema.ID, "deal", F.col("msg_id").alias("first_msg_id"), F.col("received_at").alias("alert_at"),
         "price", "date",
     )
-    return state.first_per_key(candidates, [schema.ID, "deal"], "first_msg_id", ALERT_SCHEMA)
+    return state.first_per_key(candidates, [schema.ID, "deal"], "first_msg_id", ALERT_SCHEMA.fieldNames())
 
 
 def run_alerts(messages: DataFrame, baseline: DataFrame, store: TableStore, checkpoint: str,

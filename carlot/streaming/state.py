@@ -1,4 +1,4 @@
-"""Custom stateful stream operators, run with ``applyInPandasWithState``.
+"""Custom stateful stream operators, run by Spark's state store.
 
 Each keeps a small state per key in Spark's state store (checkpointed with
 the query) and looks only at the rows of its key in the current micro-batch,
@@ -64,35 +64,30 @@ def _first_in_each_batch(df: DataFrame, keys: list[str], order_col: str) -> Data
     return df.mapInArrow(reduce, df.schema)
 
 
-def first_per_key(df: DataFrame, keys: list[str], order_col: str, output: T.StructType) -> DataFrame:
+def _first_in_each_task(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Of each task's rows, only the row with the smallest ``order_col`` of every key."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        rows = pd.concat([b.select([*keys, order_col]).to_pandas() for b in held], keys=range(len(held)), names=["batch", "row"])
+        firsts = rows.sort_values(order_col, kind="stable").drop_duplicates(keys).index.to_frame(index=False)
+        for number, places in firsts.groupby("batch")["row"]:
+            yield held[number].take(pa.array(places, pa.int64()))
+
+    return df.mapInArrow(reduce, df.schema)
+
+
+def first_per_key(df: DataFrame, keys: list[str], order_col: str, columns: list[str]) -> DataFrame:
     """Emit, once per key for ever, the row with the smallest ``order_col`` among the key's first rows.
 
-    The state is one flag per key; later rows of a key already emitted produce nothing.
-    Rows are reduced before they are shuffled, so a key that fills a micro-batch
-    reaches its task as a few rows.
+    Each micro-batch is brought down to one row per key, and Spark's streaming
+    deduplication remembers the keys. Rows are reduced before they are shuffled
+    too, so a key that fills a micro-batch reaches its task as a few rows.
     """
-    cols = [f.name for f in output.fields]
-
-    def emit_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            cand = pdf.loc[[pdf[order_col].idxmin()]]
-            if best is None or cand[order_col].iloc[0] < best[order_col].iloc[0]:
-                best = cand
-        if best is not None:
-            state.update((True,))
-            yield best[cols]
-
-    return _first_in_each_batch(df, keys, order_col).groupBy(*keys).applyInPandasWithState(
-        emit_first, output, T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout,
-    )
+    dealt = _first_in_each_batch(df, keys, order_col).repartition(*keys)
+    return _first_in_each_task(dealt, keys, order_col).dropDuplicates(keys).select(*columns)
 
 
 def late_versions(df: DataFrame, key: str = "unique_id", order_col: str = "msg_id",

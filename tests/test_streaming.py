@@ -93,6 +93,12 @@ def test_late_versions(setup):
     assert got == [(6, datetime.date(2024, 3, 5)), (8, datetime.date(2024, 3, 5))]
 
 
+def test_redeliveries_are_remembered_without_a_python_call_per_key(setup):
+    store, stream, _, ck = setup
+    query = drain(jobs.run_dedup_redeliveries(stream(), store, f"{ck}/dedup", {"availableNow": True}))
+    assert [op.operatorName for op in query.lastProgress.stateOperators] == ["dedupe"]
+
+
 def test_latest_insights_and_label_counts(setup):
     store, stream, baseline, ck = setup
     drain(jobs.run_latest_insights(stream(), baseline, store, f"{ck}/latest", {"availableNow": True}))

@@ -245,18 +245,27 @@ def read_running_baseline(store: TableStore) -> DataFrame:
 # Late versions
 
 
-def late_versions_stream(messages: DataFrame) -> DataFrame:
-    """Accepted messages whose ad date is older than a date already received for the same ad."""
-    accepted = feed.accepted_versions(feed.typed_messages(messages), keep=["msg_id", "received_at"])
-    return state.late_versions(accepted.select("msg_id", schema.ID, "received_at", "date"))
+LATE_MESSAGES, NEWEST_DATES = "stream/late_messages", "stream/late_messages_newest_dates"
 
 
 def run_late_versions(messages: DataFrame, store: TableStore, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    return _start(late_versions_stream(messages), checkpoint, trigger, sink_path=store.path("stream/late_versions"))
+    """Write accepted messages whose ad date is older than a date already received for the same ad.
+
+    The newest date per ad of each micro-batch is logged for the batches after it.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = store.stage(batch, "late_arrived")
+        known = read_log(store, NEWEST_DATES, before=batch_id)
+        write_batch_partition(state.late_versions(arrived, known, store), store, LATE_MESSAGES, batch_id)
+        log_newest(arrived.select(schema.ID, "date"), store, NEWEST_DATES, batch_id, state.newest_dates)
+
+    accepted = feed.accepted_versions(feed.typed_messages(messages), keep=["msg_id", "received_at"])
+    return _start(accepted.select("msg_id", schema.ID, "received_at", "date"), checkpoint, trigger, foreach=write)
 
 
 def read_late_versions(store: TableStore) -> DataFrame:
     return store.spark.read.schema(
-        "msg_id bigint, unique_id string, received_at timestamp, date date, newest_before date"
-    ).parquet(store.path("stream/late_versions"))
+        "msg_id bigint, unique_id string, received_at timestamp, date date, newest_before date, batch_id bigint"
+    ).parquet(store.path(LATE_MESSAGES)).drop("batch_id")

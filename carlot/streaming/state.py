@@ -1,16 +1,12 @@
-"""Custom stateful stream operators, run by Spark's state store.
+"""Stream operators that remember what earlier micro-batches brought.
 
-Each keeps a small state per key in Spark's state store (checkpointed with
-the query) and looks only at the rows of its key in the current micro-batch,
-which it orders itself, so the result does not depend on the order rows reach
-a task. Across micro-batches the feed is assumed to arrive in ``msg_id``
-order, as a message bus delivers each partition.
+The result does not depend on the order in which the rows of a micro-batch reach
+a task. Across micro-batches the feed is assumed to arrive in ``msg_id`` order,
+as a message bus delivers each partition.
 """
 
 from __future__ import annotations
 
-import datetime
-import math
 import sys
 from collections.abc import Iterator
 
@@ -18,8 +14,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+
+from carlot.operators.running import running
+from carlot.sources.tables import TableStore
 
 
 # Ship this module's functions with the operators that use them, so Python
@@ -27,32 +25,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _py(value, dtype: T.DataType):
-    """A pandas cell as the Python value Spark expects for ``dtype`` (None for missing)."""
-    if value is None or value is pd.NaT:
-        return None
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return int(value)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return float(value)
-    if isinstance(dtype, T.DateType):
-        if isinstance(value, pd.Timestamp):
-            return value.date()
-        return value if isinstance(value, datetime.date) else None
-    if isinstance(dtype, T.TimestampType):
-        return pd.Timestamp(value).to_pydatetime()
-    if isinstance(dtype, T.BooleanType):
-        return bool(value)
-    return value
-
-
-def _order_key(values) -> tuple:
-    """Tuple comparing like Spark's ordering with nulls smallest."""
-    return tuple((v is not None, v if v is not None else 0) for v in values)
-
-
 def _first_in_each_batch(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """Of each Arrow batch, only the row with the smallest ``order_col`` of every key."""
 
@@ -90,35 +62,22 @@ def first_per_key(df: DataFrame, keys: list[str], order_col: str, columns: list[
     return _first_in_each_task(dealt, keys, order_col).dropDuplicates(keys).select(*columns)
 
 
-def late_versions(df: DataFrame, key: str = "unique_id", order_col: str = "msg_id",
-                  date_col: str = "date") -> DataFrame:
-    """Rows whose date is earlier than the latest date already received for their key.
+def newest_dates(df: DataFrame, key: str = "unique_id", date_col: str = "date") -> DataFrame:
+    """The latest date of every key that has one."""
+    return df.where(F.col(date_col).isNotNull()).groupBy(key).agg(F.max(date_col).alias(date_col))
 
-    ``newest_before`` is the latest non-null date among earlier rows (smaller
-    ``order_col``) of the key; the state keeps that one date per key.
+
+def late_versions(arrived: DataFrame, known: DataFrame | None, store: TableStore, key: str = "unique_id",
+                  order_col: str = "msg_id", date_col: str = "date") -> DataFrame:
+    """Rows of a micro-batch whose date is earlier than the latest date already received for their key.
+
+    ``newest_before`` is the latest non-null date among the key's earlier rows:
+    those with a smaller ``order_col``, and the dates ``known`` from earlier
+    micro-batches.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    out_cols = [order_col, key, "received_at", date_col]
-    output = T.StructType([T.StructField(c, types[c]) for c in out_cols] + [T.StructField("newest_before", T.DateType())])
-
-    def flag(group_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = state.get[0] if state.exists else None
-        frames = [pdf for pdf in batches if not pdf.empty]
-        if not frames:
-            return
-        rows = pd.concat(frames).sort_values(order_col, kind="stable")
-        late = []
-        for rec in rows[out_cols].itertuples(index=False, name=None):
-            d = _py(rec[3], T.DateType())
-            if d is not None and newest is not None and d < newest:
-                late.append((*rec, newest))
-            if d is not None and (newest is None or d > newest):
-                newest = d
-        if newest is not None:
-            state.update((newest,))
-        if late:
-            yield pd.DataFrame(late, columns=[f.name for f in output.fields])
-
-    return df.groupBy(key).applyInPandasWithState(
-        flag, output, T.StructType([T.StructField("newest", T.DateType())]), "append", GroupStateTimeout.NoTimeout
-    )
+    rows = arrived.withColumn("_arrived", F.lit(1))
+    if known is not None:
+        before = newest_dates(known.join(arrived.select(key).distinct(), key, "left_semi"), key, date_col)
+        rows = rows.unionByName(before.withColumn("_arrived", F.lit(0)), allowMissingColumns=True)
+    compared = running(rows, store, [key], ["_arrived", order_col], newest={"newest_before": date_col})
+    return compared.where((F.col("_arrived") == 1) & (F.col(date_col) < F.col("newest_before"))).drop("_arrived")

@@ -99,6 +99,21 @@ def test_redeliveries_are_remembered_without_a_python_call_per_key(setup):
     assert [op.operatorName for op in query.lastProgress.stateOperators] == ["dedupe"]
 
 
+def test_late_versions_within_and_across_batches_without_state_per_ad(spark, scratch):
+    # Made-up messages: every ad comes once more with an older date, half of them in a later micro-batch.
+    ads = [(n, i) for n in range(2) for i in range(3000)]
+    rows = [msg(n * 3000 + i, ad(f"ad {i // 2 if n == 0 else i}", f"2024-03-{20 - n - i % 2 * (1 - n)}"), "k") for n, i in ads]
+    for part in (rows[:3000], rows[3000:]):
+        spark.createDataFrame(part, jobs.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    store = TableStore(spark, f"{scratch}/out", "many")
+    stream = spark.readStream.schema(jobs.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    query = drain(jobs.run_late_versions(stream, store, f"{scratch}/late", {"availableNow": True}))
+    assert not query.lastProgress.stateOperators
+    late = {r.msg_id: r.newest_before for r in jobs.read_late_versions(store).collect()}
+    expected = {*range(1, 3000, 2), *range(3000, 4500)}
+    assert set(late) == expected and set(late.values()) == {datetime.date(2024, 3, 20)}
+
+
 def test_latest_insights_and_label_counts(setup):
     store, stream, baseline, ck = setup
     drain(jobs.run_latest_insights(stream(), baseline, store, f"{ck}/latest", {"availableNow": True}))

@@ -156,11 +156,17 @@ def label_spells(history: DataFrame) -> DataFrame:
     ``history`` has ``unique_id``, ``deal`` and ``received_day`` of every ad in every run since its first.
     """
     by_run = Window.partitionBy(schema.ID).orderBy("received_day")
-    changed = ~F.col("deal").eqNullSafe(F.lag("deal").over(by_run))
-    spells = history.withColumn("changed", changed.cast("int")).withColumn("spell", F.sum("changed").over(by_run))
-    return spells.groupBy(schema.ID, "spell").agg(
-        F.first("deal").alias("deal"), F.min("received_day").alias("first_run"), F.max("received_day").alias("last_run"),
-        F.count("*").alias("runs")).drop("spell")
+    all_runs = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = history.select(
+        schema.ID, "deal", "received_day", F.row_number().over(by_run).alias("run"), F.lag("deal").over(by_run).alias("deal_before"),
+        F.lag("received_day").over(by_run).alias("day_before"), F.max("received_day").over(all_runs).alias("last_day"),
+        F.count("*").over(all_runs).alias("all_runs"))
+    # Only the first run of each spell goes on; the spell ends just before the next one's.
+    starts = placed.where((F.col("run") == 1) | ~F.col("deal").eqNullSafe(F.col("deal_before")))
+    return starts.select(
+        schema.ID, "deal", F.col("received_day").alias("first_run"),
+        F.coalesce(F.lead("day_before").over(by_run), "last_day").alias("last_run"),
+        (F.coalesce(F.lead("run").over(by_run), F.col("all_runs") + 1) - F.col("run")).alias("runs"))
 
 
 def grade_history(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:

@@ -124,3 +124,10 @@ def test_all_ads_are_merged_once_not_every_day(spark, data_dir, scratch, monkeyp
     monkeypatch.setattr(TableStore, "stage", counted)
     incremental.incremental_daily_grading(spark, target, f"{scratch}/out")
     assert len([rows for rows in staged if rows >= ads]) == 1
+
+
+def test_spells_are_found_without_grouping_every_run_again(spark):
+    history = spark.range(3).selectExpr("'a' AS unique_id", "'Good' AS deal", "date_add(date '2024-03-01', int(id)) AS received_day")
+    spells = incremental.label_spells(history)
+    assert "Aggregate" not in spells._jdf.queryExecution().executedPlan().toString()
+    assert [(r.first_run.day, r.last_run.day, r.runs) for r in spells.collect()] == [(1, 3, 3)]
